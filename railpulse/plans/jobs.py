@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import param, prepare_session
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import models, questions
+from railpulse.operators import lookup, models, punctuality, quality, questions
 from railpulse.sources.tables import read_companies, read_movements
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
@@ -123,3 +123,126 @@ def late_count_by_company_name(spark: SparkSession, tables_dir: str) -> DataFram
     """LATE reports since the cutoff per code and company name."""
     as_of = _as_of(spark)
     return questions.late_count_by_company_name(_curated(spark, tables_dir, as_of), as_of)
+
+
+# --- lookup diagnostics ---------------------------------------------------------
+
+
+def unmatched_company_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement company codes with no lookup row, with report counts and time span."""
+    prepare_session(spark)
+    return lookup.unmatched_company_codes(read_movements(spark, tables_dir), read_companies(spark, tables_dir))
+
+
+def duplicate_company_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup codes listed more than once and their names."""
+    prepare_session(spark)
+    return lookup.duplicate_company_codes(read_companies(spark, tables_dir))
+
+
+def join_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the company join does to the row count."""
+    prepare_session(spark)
+    return lookup.join_fanout_report(read_movements(spark, tables_dir), read_companies(spark, tables_dir))
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return models.staged_movements(read_movements(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20-check column contract on staged movements."""
+    return quality.quality_report(_staged(spark, tables_dir))
+
+
+def accepted_value_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside each accepted-values list, with counts."""
+    prepare_session(spark)
+    return quality.accepted_value_violations(read_movements(spark, tables_dir))
+
+
+def quality_failures_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing rows per London day and row check."""
+    return quality.failures_by_day(_staged(spark, tables_dir))
+
+
+# --- punctuality analytics --------------------------------------------------------
+
+
+def _movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_movements(spark, tables_dir)
+
+
+def company_day_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of each status per company and London day."""
+    return punctuality.company_day_punctuality(_movements(spark, tables_dir))
+
+
+def company_late_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LATE share of timed reports per company, with a league rank."""
+    return punctuality.company_late_share(_movements(spark, tables_dir))
+
+
+def peak_late_hour_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour with the most LATE reports on each London day."""
+    return punctuality.peak_late_hour_per_day(_movements(spark, tables_dir))
+
+
+def most_late_company_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The companies with the most LATE reports on each London day."""
+    return punctuality.most_late_company_per_day(_movements(spark, tables_dir))
+
+
+def late_by_location_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 locations with the most LATE reports, ties kept."""
+    return punctuality.late_by_location_top20(_movements(spark, tables_dir))
+
+
+def off_route_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten locations with the most OFF ROUTE reports, ties kept."""
+    return punctuality.off_route_hotspots(_movements(spark, tables_dir))
+
+
+def mean_lateness_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes late per company over its LATE reports."""
+    return punctuality.mean_lateness_by_company(_movements(spark, tables_dir))
+
+
+def distinct_trains_per_company_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct trains per company and London day."""
+    return punctuality.distinct_trains_per_company_day(_movements(spark, tables_dir))
+
+
+def late_rate_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LATE and all reports over the trailing seven days per company and day."""
+    return punctuality.late_rate_rolling_7day(_movements(spark, tables_dir))
+
+
+def late_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LATE reports per company and day against the previous day."""
+    return punctuality.late_day_over_day(_movements(spark, tables_dir))
+
+
+def late_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company days with a LATE count far above their trailing 14-day baseline."""
+    return punctuality.late_spike_days(_movements(spark, tables_dir))
+
+
+def hourly_late_profile_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LATE and all reports per company and London hour."""
+    return punctuality.hourly_late_profile_by_company(_movements(spark, tables_dir))
+
+
+def status_rollup_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report counts per company and status with subtotals and a grand total."""
+    return punctuality.status_rollup_by_company(_movements(spark, tables_dir))
+
+
+def company_month_late_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top three companies by LATE reports in each London month."""
+    return punctuality.company_month_late_ranking(_movements(spark, tables_dir))
