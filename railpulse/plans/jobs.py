@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import param, prepare_session
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import lookup, models, punctuality, quality, questions
+from railpulse.operators import dedup, journeys, lookup, models, punctuality, quality, questions
 from railpulse.sources.tables import read_companies, read_movements
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
@@ -246,3 +246,49 @@ def status_rollup_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_month_late_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top three companies by LATE reports in each London month."""
     return punctuality.company_month_late_ranking(_movements(spark, tables_dir))
+
+
+# --- per-train sequences -----------------------------------------------------------
+
+
+def train_delay_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed delay of every report against the train's previous report."""
+    return journeys.train_delay_change(_movements(spark, tables_dir))
+
+
+def longest_late_streak_per_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each train's longest run of consecutive LATE reports."""
+    return journeys.longest_late_streak_per_train(_movements(spark, tables_dir))
+
+
+def delay_recovered_trains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains once 5+ minutes late that finished on time or early."""
+    return journeys.delay_recovered_trains(_movements(spark, tables_dir))
+
+
+def dwell_times_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dwell times between arrival and departure per location."""
+    return journeys.dwell_times_by_location(_movements(spark, tables_dir))
+
+
+def section_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running times between consecutive locations per location pair."""
+    return journeys.section_running_times(_movements(spark, tables_dir))
+
+
+def train_journey_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per train."""
+    return journeys.train_journey_summary(_movements(spark, tables_dir))
+
+
+def service_destination_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, runs that reached their destination late."""
+    return journeys.service_destination_punctuality(_movements(spark, tables_dir))
+
+
+# --- repeats and corrections --------------------------------------------------------
+
+
+def duplicate_reports_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeat rows per UTC day."""
+    return dedup.duplicate_reports_by_day(_movements(spark, tables_dir))

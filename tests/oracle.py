@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -48,11 +48,32 @@ def rows_of_sql(tables_dir: str, sql: str) -> Counter:
         con.close()
 
 
+def _exact_part(row):
+    return tuple("<float>" if isinstance(x, float) else x for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _pair_floats(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Drop pairs of rows that differ only by float rounding."""
+    missing, extra = Counter(missing), Counter(extra)
+    for m in list(missing):
+        for e in list(extra):
+            if missing[m] and extra[e] and _exact_part(m) == _exact_part(e) and all(map(_close, m, e)):
+                n = min(missing[m], extra[e])
+                missing[m] -= n
+                extra[e] -= n
+    return +missing, +extra
+
+
 def assert_same(df, tables_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(tables_dir, sql)
-    missing = want - got
-    extra = got - want
+    missing, extra = _pair_floats(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
