@@ -15,10 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.config import param, prepare_session
+from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import dedup, journeys, lookup, models, punctuality, quality, questions
-from railpulse.sources.tables import read_companies, read_movements
+from railpulse.operators import dedup, journeys, loads, lookup, models, punctuality, quality, questions
+from railpulse.plans import ingest
+from railpulse.schema import MOVEMENT_SCHEMA
+from railpulse.sources import csv_lake, extract, landed
+from railpulse.sources.tables import read_companies, read_landed_files, read_load_runs, read_movements
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
 DEFAULT_AS_OF = date(2023, 11, 8)
@@ -292,3 +295,114 @@ def service_destination_punctuality(spark: SparkSession, tables_dir: str) -> Dat
 def duplicate_reports_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeat rows per UTC day."""
     return dedup.duplicate_reports_by_day(_movements(spark, tables_dir))
+
+
+# --- load log and landed files --------------------------------------------------------
+
+# Date range checked for missing landed days.
+DEFAULT_LANDED_START = date(2023, 8, 1)
+DEFAULT_LANDED_END = date(2023, 11, 8)
+
+
+def latest_load_status_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and latest outcome per file in the load log."""
+    prepare_session(spark)
+    return loads.latest_load_status_per_file(read_load_runs(spark, tables_dir))
+
+
+def load_attempt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, files and mean duration per load status."""
+    prepare_session(spark)
+    return loads.load_attempt_stats(read_load_runs(spark, tables_dir))
+
+
+def landed_file_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV records against raw text lines per landed file."""
+    prepare_session(spark)
+    return landed.record_counts(read_landed_files(spark, tables_dir))
+
+
+def missing_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the range with no usable landed file."""
+    prepare_session(spark)
+    start = param(spark, "landed_start", DEFAULT_LANDED_START)
+    end = param(spark, "landed_end", DEFAULT_LANDED_END)
+    return loads.missing_landed_days(landed.record_counts(read_landed_files(spark, tables_dir)), start, end)
+
+
+def load_landed_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed CSV files into day partitions, rejecting whole files with a bad record."""
+    prepare_session(spark)
+    root = work_dir(spark, "load_landed_files_strict")
+    return ingest.load_landed_strict(
+        spark, read_landed_files(spark, tables_dir), f"{root}/movements", f"{root}/rejected_files"
+    )
+
+
+def quarantine_bad_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good landed records to day partitions, bad ones to a quarantine table with their reason."""
+    prepare_session(spark)
+    root = work_dir(spark, "quarantine_bad_csv_records")
+    return ingest.quarantine_landed(spark, read_landed_files(spark, tables_dir), f"{root}/movements", f"{root}/quarantine")
+
+
+def resume_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload landed files whose latest attempt did not end well, logging the new attempts."""
+    prepare_session(spark)
+    root = work_dir(spark, "resume_interrupted_loads")
+    log_path = f"{root}/load_runs"
+    read_load_runs(spark, tables_dir).write.mode("overwrite").parquet(log_path)
+    return ingest.resume_loads(
+        spark, read_landed_files(spark, tables_dir), log_path, f"{root}/movements", f"{root}/rejected_files"
+    )
+
+
+# --- extract, land and load ---------------------------------------------------------------
+
+# Sample run parameters: the day loaded, the day exported, and the backfill range.
+DEFAULT_DS = date(2023, 9, 10)
+DEFAULT_EXPORT_DS = date(2023, 10, 29)
+DEFAULT_BACKFILL_START = date(2023, 7, 30)
+DEFAULT_BACKFILL_END = date(2023, 11, 10)
+
+
+def day_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 29 columns of one UTC day, the day filter applied at the source scan."""
+    prepare_session(spark)
+    return extract.filter_event_day(read_movements(spark, tables_dir), param(spark, "ds", DEFAULT_DS))
+
+
+def export_day_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one UTC day as CSV at its fixed key in the lake and read it back."""
+    prepare_session(spark)
+    ds = param(spark, "export_ds", DEFAULT_EXPORT_DS)
+    root = param(spark, "lake_root", "") or work_dir(spark, "lake")
+    day_rows = extract.filter_event_day(read_movements(spark, tables_dir), ds)
+    path = csv_lake.day_object_path(root, ds)
+    if day_rows.isEmpty():
+        return spark.createDataFrame([], MOVEMENT_SCHEMA)
+    csv_lake.write_day_csv(day_rows, path)
+    return csv_lake.read_day_csv(spark, path)
+
+
+def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract, land, load and reconcile one UTC day into the day-partitioned table."""
+    prepare_session(spark)
+    root = work_dir(spark, "ingest_day")
+    return ingest.ingest_day(
+        spark, read_movements(spark, tables_dir), f"{root}/lake", f"{root}/movements", param(spark, "ds", DEFAULT_DS)
+    )
+
+
+def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of a range into an empty day-partitioned table in one job."""
+    prepare_session(spark)
+    root = work_dir(spark, "backfill_range")
+    return ingest.backfill_range(
+        spark,
+        read_movements(spark, tables_dir),
+        f"{root}/movements",
+        param(spark, "backfill_start", DEFAULT_BACKFILL_START),
+        param(spark, "backfill_end", DEFAULT_BACKFILL_END),
+        param(spark, "backfill_replace", False),
+    )
