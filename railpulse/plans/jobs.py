@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
 from railpulse.operators import dedup, journeys, loads, lookup, models, punctuality, quality, questions
-from railpulse.plans import ingest
-from railpulse.schema import MOVEMENT_SCHEMA
-from railpulse.sources import csv_lake, extract, landed
+from railpulse.plans import ingest, views
+from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+from railpulse.sources import csv_lake, day_table, extract, landed
 from railpulse.sources.tables import read_companies, read_landed_files, read_load_runs, read_movements
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
@@ -406,3 +406,45 @@ def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         param(spark, "backfill_end", DEFAULT_BACKFILL_END),
         param(spark, "backfill_replace", False),
     )
+
+
+# --- stored tables: repeats, corrections and views -----------------------------------------
+
+
+def dedup_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each distinct movement row once into a table partitioned by UTC day; return its rows."""
+    prepare_session(spark)
+    target = f"{work_dir(spark, 'dedup_movements')}/movements"
+    distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
+    day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
+    return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let corrections replace what they correct in the stored deduplicated table; return its rows.
+
+    Only the UTC days holding a row of a corrected report are rewritten.
+    """
+    prepare_session(spark)
+    target = f"{work_dir(spark, 'apply_corrections')}/movements"
+    distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
+    day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
+    stored = day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
+    days = dedup.corrected_days(stored)
+    current = day_table.with_day(dedup.apply_corrections(stored)).join(days, "ds", "left_semi")
+    # Cut the lineage to the files about to be replaced before writing over them.
+    day_table.overwrite_days(current.checkpoint(eager=True), target, allow_null=True)
+    return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
+
+
+def publish_model_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tables, publish the nine model views over them and count each view's rows."""
+    prepare_session(spark)
+    root = work_dir(spark, "publish_model_views")
+    movements_path, companies_path = f"{root}/movements", f"{root}/operating_companies"
+    day_table.overwrite_days(day_table.with_day(read_movements(spark, tables_dir)), movements_path, allow_null=True)
+    read_companies(spark, tables_dir).write.mode("overwrite").parquet(companies_path)
+    views.register_day_table(spark, "railpulse_movements", movements_path)
+    views.register_table(spark, "railpulse_operating_companies", companies_path)
+    views.publish_model_views(spark, "railpulse_movements", "railpulse_operating_companies", _as_of(spark))
+    return views.view_row_counts(spark)
