@@ -21,6 +21,7 @@ from railpulse.operators import dedup, journeys, loads, lookup, models, punctual
 from railpulse.plans import ingest, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
+from railpulse.streaming import movement_streams as streams
 from railpulse.sources.tables import read_companies, read_landed_files, read_load_runs, read_movements
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
@@ -448,3 +449,53 @@ def publish_model_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     views.register_table(spark, "railpulse_operating_companies", companies_path)
     views.publish_model_views(spark, "railpulse_movements", "railpulse_operating_companies", _as_of(spark))
     return views.view_row_counts(spark)
+
+
+# --- streaming --------------------------------------------------------------------------
+# Each job streams the movement files of ``tables_dir`` until caught up, then
+# returns the result read back from its sink.
+
+
+def _stream(spark: SparkSession, tables_dir: str):
+    prepare_session(spark)
+    return streams.movement_stream(spark, f"{tables_dir.rstrip('/')}/movements*.parquet")
+
+
+def stream_ingest_to_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream reports into UTC-day partitions exactly once; rows per stored day."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_ingest_to_day_partitions")
+    streams.ingest_to_day_partitions(source, f"{root}/movements", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/movements").groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stream_late_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming reports and LATE reports per company and event-time hour."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_late_counts_hourly")
+    streams.late_counts_hourly(source, f"{root}/counts", f"{root}/checkpoint")
+    return streams.latest_per_key(spark, f"{root}/counts", ["window_start", "toc_id"])
+
+
+def stream_train_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each train's latest report as reports stream in."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_train_latest_status")
+    streams.train_latest_status(source, f"{root}/latest", f"{root}/checkpoint")
+    return streams.latest_per_key(spark, f"{root}/latest", ["train_id"])
+
+
+def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct report emitted once from the stream."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_dedup_reports")
+    streams.dedup_reports(source, f"{root}/reports", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/reports").select(*MOVEMENT_COLUMNS)
+
+
+def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running failures of the row checks as reports stream in."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_quality_counts")
+    streams.quality_counts(source, f"{root}/counts", f"{root}/checkpoint")
+    return streams.quality_counts_result(spark, f"{root}/counts")
