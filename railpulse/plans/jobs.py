@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import dedup, journeys, loads, lookup, models, punctuality, quality, questions
+from railpulse.operators import approx, dedup, journeys, loads, lookup, models, punctuality, quality, questions
 from railpulse.plans import ingest, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
@@ -499,3 +499,33 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_quality_counts")
     streams.quality_counts(source, f"{root}/counts", f"{root}/checkpoint")
     return streams.quality_counts_result(spark, f"{root}/counts")
+
+
+# --- approximate aggregates and sampling ---------------------------------------------------
+
+DEFAULT_SAMPLE_FRACTION = 0.1
+DEFAULT_SAMPLE_SEED = 7
+
+
+def delay_percentiles_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of minutes late per company."""
+    return approx.delay_percentiles_by_company(_movements(spark, tables_dir))
+
+
+def approx_distinct_trains_per_company_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct trains per company and London day."""
+    return approx.approx_distinct_trains_per_company_day(_movements(spark, tables_dir))
+
+
+def approx_top_late_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations holding a large share of all LATE reports."""
+    return approx.approx_top_late_locations(_movements(spark, tables_dir))
+
+
+def stratified_sample_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable sample of a tenth of the reports of every company."""
+    return approx.stratified_sample_reports(
+        _movements(spark, tables_dir),
+        param(spark, "sample_fraction", DEFAULT_SAMPLE_FRACTION),
+        param(spark, "sample_seed", DEFAULT_SAMPLE_SEED),
+    )
