@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import approx, dedup, journeys, loads, lookup, models, punctuality, quality, questions
+from railpulse.operators import approx, dedup, journeys, loads, lookup, models, network, punctuality, quality, questions
 from railpulse.plans import ingest, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
@@ -529,3 +529,21 @@ def stratified_sample_reports(spark: SparkSession, tables_dir: str) -> DataFrame
         param(spark, "sample_fraction", DEFAULT_SAMPLE_FRACTION),
         param(spark, "sample_seed", DEFAULT_SAMPLE_SEED),
     )
+
+
+# --- graphs ------------------------------------------------------------------------------
+
+
+def resolve_train_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every train identity mapped to its final identity through rename chains."""
+    return network.resolve_train_renames(_movements(spark, tables_dir))
+
+
+def location_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of locations linked by consecutive reports."""
+    return network.location_network_components(_movements(spark, tables_dir))
+
+
+def location_importance_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped random-walk importance of locations in the consecutive-report network."""
+    return network.location_importance_rank(_movements(spark, tables_dir))
