@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import approx, dedup, journeys, loads, lookup, models, network, punctuality, quality, questions
+from railpulse.operators import approx, dedup, journeys, loads, lookup, ml, models, network, punctuality, quality, questions
 from railpulse.plans import ingest, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
@@ -547,3 +547,20 @@ def location_network_components(spark: SparkSession, tables_dir: str) -> DataFra
 def location_importance_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped random-walk importance of locations in the consecutive-report network."""
     return network.location_importance_rank(_movements(spark, tables_dir))
+
+
+# --- learned models -------------------------------------------------------------------------
+
+# First London day scored by the lateness model; earlier labelled reports train it.
+DEFAULT_SPLIT_DAY = date(2023, 10, 15)
+
+
+def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each report from the split day on is LATE, learned from earlier reports."""
+    prepare_session(spark)
+    return ml.late_risk_model(read_movements(spark, tables_dir), param(spark, "split_day", DEFAULT_SPLIT_DAY))
+
+
+def location_delay_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations clustered by their hourly lateness profile."""
+    return ml.location_delay_clusters(_movements(spark, tables_dir))
