@@ -564,3 +564,14 @@ def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_delay_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations clustered by their hourly lateness profile."""
     return ml.location_delay_clusters(_movements(spark, tables_dir))
+
+
+def quarantine_invalid_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean staged rows and quarantined rows (with the rules they break); return the quarantine."""
+    staged = _staged(spark, tables_dir)
+    root = work_dir(spark, "quarantine_invalid_movements")
+    _, quarantine = ingest.screen_staged(spark, staged, f"{root}/screened")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(staged.schema.fields + [T.StructField("failed_checks", T.ArrayType(T.StringType()))])
+    return spark.read.schema(schema).parquet(quarantine)

@@ -43,3 +43,11 @@ def test_matches_sql_on_odd_rows(spark, name, sql):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(getattr(jobs, name)(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_invalid_movements(spark, scale):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(jobs.quarantine_invalid_movements(spark, tables), tables, quality.QUARANTINE_INVALID_MOVEMENTS_SQL)
