@@ -275,7 +275,7 @@ f AS (
     CASE WHEN event_source NOT IN ('AUTOMATIC', 'MANUAL') THEN 'accepted_values:event_source' END,
     CASE WHEN variation_status NOT IN ('ON TIME', 'EARLY', 'LATE', 'OFF ROUTE')
       THEN 'accepted_values:variation_status' END
-  ], x -> x IS NOT NULL)) AS failed_checks
+  ], lambda x: x IS NOT NULL)) AS failed_checks
   FROM s
 )
 SELECT * FROM f WHERE len(failed_checks) > 0
