@@ -130,7 +130,7 @@ def location_network_components(movements: DataFrame, max_rounds: int = 64) -> D
     adj = _both_ways(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _both_ways(_small_star(_both_ways(_large_star(adj)))).checkpoint(eager=True)
-        same = nxt.exceptAll(adj).isEmpty() and adj.exceptAll(nxt).isEmpty()
+        same = nxt.exceptAll(adj).union(adj.exceptAll(nxt)).isEmpty()
         adj = nxt
         if same:
             break
@@ -143,7 +143,7 @@ def location_network_components(movements: DataFrame, max_rounds: int = 64) -> D
 
 
 def location_importance_rank(
-    movements: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300, check_every: int = 5
+    movements: DataFrame, damping: float = 0.85, tol: float = 5e-5, max_rounds: int = 300, check_every: int = 5
 ) -> DataFrame:
     """PageRank of locations over weighted consecutive-report links, dangling mass spread evenly.
 

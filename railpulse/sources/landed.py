@@ -33,15 +33,16 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 def body_lines(landed: DataFrame) -> DataFrame:
     """(object_key, ds, line_no, line): the text lines of each body; a final line end adds none."""
-    exploded = landed.select(
-        "object_key", "ds", F.posexplode(F.split("body", "\n")).alias("line_no", "line"), F.col("body").endswith("\n").alias("__nl")
-    )
-    last = F.max("line_no").over(Window.partitionBy("object_key"))
-    return (
-        exploded.withColumn("__last", last)
-        .where(~(F.col("__nl") & (F.col("line_no") == F.col("__last"))))
-        .drop("__nl", "__last")
+    parts = landed.select("object_key", "ds", F.split("body", "\n").alias("__parts"))
+    # The empty piece after a final line end is not a line.
+    trimmed = parts.select(
+        "object_key",
+        "ds",
+        F.when(F.element_at("__parts", -1) == "", F.slice("__parts", 1, F.size("__parts") - 1))
+        .otherwise(F.col("__parts"))
+        .alias("__parts"),
     )
+    return trimmed.select("object_key", "ds", F.posexplode("__parts").alias("line_no", "line"))
 
 
 def line_counts(landed: DataFrame) -> DataFrame:
@@ -141,14 +142,15 @@ def record_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-def strict_load(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def strict_load(landed: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected files): a file with any bad record is rejected whole.
 
     Accepted rows carry object_key, ds and the 29 typed columns; header-only
     files are accepted and give no rows. Rejected files carry object_key, ds,
-    bad_records and reason, the first bad record's reason.
+    bad_records and reason, the first bad record's reason. ``parsed`` may pass
+    in records already parsed from ``landed``.
     """
-    parsed = parse_records(landed)
+    parsed = parse_records(landed) if parsed is None else parsed
     bad = parsed.where(F.col("reason").isNotNull())
     rejected = bad.groupBy("object_key", "ds").agg(
         F.count(F.lit(1)).alias("bad_records"), F.min(F.struct("record_no", "reason")).alias("__first")
