@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.status import EARLY, LATE, ON_TIME, signed_variation
+from railpulse.functions.time import london_day
 
 ORDER_KEYS = ("actual_timestamp", "event_type", "loc_stanox", "timetable_variation", "variation_status")
 
@@ -183,6 +184,33 @@ def service_destination_punctuality(movements: DataFrame) -> DataFrame:
     )
 
 
+def company_ppm_by_day(movements: DataFrame, threshold_minutes: int = 5) -> DataFrame:
+    """Share of runs reaching their destination within ``threshold_minutes`` of plan, per company and day.
+
+    Runs and destination reports are as in ``service_destination_punctuality``
+    (the destination is the latest terminating report). A run counts as on
+    time when its destination report is ON TIME or EARLY, or LATE by fewer than
+    ``threshold_minutes`` whole minutes; OFF ROUTE and other statuses do not.
+    The day is the London date of the destination report; the company is that
+    report's toc_id (null is a group).
+    """
+    kept = movements.where(F.col("train_service_code").isNotNull())
+    reports = distinct_train_reports(kept)
+    dest = (
+        reports.where(F.col("train_terminated"))
+        .groupBy("train_service_code", "train_id")
+        .agg(F.max(F.struct("actual_timestamp", "variation_status", "timetable_variation", "toc_id")).alias("d"))
+    )
+    status, minutes = F.col("d.variation_status"), F.col("d.timetable_variation")
+    on_time = status.isin(ON_TIME, EARLY) | ((status == LATE) & (minutes < threshold_minutes))
+    day = london_day(F.col("d.actual_timestamp"))
+    return (
+        dest.groupBy(F.col("d.toc_id").alias("toc_id"), day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.coalesce(on_time, F.lit(False))).alias("ppm_runs"))
+        .withColumn("ppm_share", F.col("ppm_runs") / F.col("runs"))
+    )
+
+
 _DISTINCT = """
 d AS (SELECT DISTINCT * FROM movements WHERE train_id IS NOT NULL AND actual_timestamp IS NOT NULL)"""
 _ORDER = (
@@ -265,3 +293,18 @@ SELECT train_service_code, count(*) AS runs, count(*) FILTER (WHERE variation_st
   count(*) FILTER (WHERE variation_status = 'LATE') / count(*) AS late_share
 FROM r WHERE rn = 1 GROUP BY 1
 """
+
+COMPANY_PPM_BY_DAY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM movements
+  WHERE train_id IS NOT NULL AND train_service_code IS NOT NULL AND actual_timestamp IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY train_service_code, train_id
+    ORDER BY actual_timestamp DESC, variation_status DESC NULLS LAST, timetable_variation DESC NULLS LAST,
+      toc_id DESC NULLS LAST) AS rn
+  FROM d WHERE train_terminated)
+SELECT toc_id, CAST(timezone('Europe/London', actual_timestamp) AS DATE) AS day, count(*) AS runs,
+  count(*) FILTER (WHERE variation_status IN ('ON TIME', 'EARLY')
+    OR (variation_status = 'LATE' AND timetable_variation < 5)) AS ppm_runs,
+  count(*) FILTER (WHERE variation_status IN ('ON TIME', 'EARLY')
+    OR (variation_status = 'LATE' AND timetable_variation < 5)) / count(*) AS ppm_share
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -575,3 +575,8 @@ def quarantine_invalid_movements(spark: SparkSession, tables_dir: str) -> DataFr
 
     schema = T.StructType(staged.schema.fields + [T.StructField("failed_checks", T.ArrayType(T.StringType()))])
     return spark.read.schema(schema).parquet(quarantine)
+
+
+def company_ppm_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of runs reaching their destination within five minutes, per company and London day."""
+    return journeys.company_ppm_by_day(_movements(spark, tables_dir))
