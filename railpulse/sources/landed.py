@@ -51,18 +51,44 @@ def line_counts(landed: DataFrame) -> DataFrame:
     return landed.select("object_key", F.when(F.length("body") == 0, 0).otherwise(n).cast("long").alias("lines"))
 
 
-def records(landed: DataFrame) -> DataFrame:
+# Lines per chunk of a body for the running quote count; bounds each window partition.
+CHUNK_LINES = 50_000
+
+
+def records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """(object_key, ds, record_no, text): CSV records after the header, line ends removed.
 
-    ``record_no`` is 1-based after the header record.
+    ``record_no`` is 1-based after the header record. The running count of
+    quotes is a two-level prefix sum: quote totals per chunk of lines give
+    each chunk its starting offset, and a window over one chunk adds the rest,
+    so no window partition holds more than ``chunk_lines`` lines of a file.
     """
-    lines = body_lines(landed).withColumn("q", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
-    w = Window.partitionBy("object_key").orderBy("line_no")
-    cum = F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = lines.withColumn("__cum", cum).withColumn("__end", (F.col("__cum") % 2 == 0).cast("int"))
-    ended_before = F.coalesce(F.sum("__end").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = marked.withColumn("record_no", ended_before).withColumn(
-        "__single", (F.col("__end") == 1) & ((F.col("__cum") - F.col("q")) % 2 == 0)
+    lines = (
+        body_lines(landed)
+        .withColumn("q", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
+        .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
+    )
+    per_chunk = lines.groupBy("object_key", "chunk").agg(
+        F.sum("q").alias("__cq"), F.sum(((F.col("q") % 2) == 0).cast("int")).alias("__even_lines")
+    )
+    wc = Window.partitionBy("object_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        "object_key", "chunk", F.coalesce(F.sum("__cq").over(wc), F.lit(0)).alias("__q0")
+    )
+    w = Window.partitionBy("object_key", "chunk").orderBy("line_no")
+    cum = F.col("__q0") + F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = lines.join(offsets, ["object_key", "chunk"]).withColumn("__cum", cum)
+    marked = marked.withColumn("__end", (F.col("__cum") % 2 == 0).cast("int"))
+    ends_in_chunk = F.coalesce(F.sum("__end").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chunk_ends = marked.groupBy("object_key", "chunk").agg(F.sum("__end").alias("__ce"))
+    end_offsets = chunk_ends.select(
+        "object_key", "chunk", F.coalesce(F.sum("__ce").over(wc), F.lit(0)).alias("__e0")
+    )
+    marked = (
+        marked.withColumn("__in_chunk", ends_in_chunk)
+        .join(end_offsets, ["object_key", "chunk"])
+        .withColumn("record_no", F.col("__e0") + F.col("__in_chunk"))
+        .withColumn("__single", (F.col("__end") == 1) & ((F.col("__cum") - F.col("q")) % 2 == 0))
     )
     single = marked.where("__single").select("object_key", "ds", "record_no", F.col("line").alias("text"))
     multi = (

@@ -6,7 +6,7 @@ import csv
 import io
 import os
 import re
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -82,3 +82,18 @@ def test_tricky_fields_survive(spark):
     assert row.platform == " 1"
     assert row.delay_monitoring_point is True
     assert row.actual_timestamp == datetime(2023, 9, 10, 7, 10, 0, 123456)
+
+
+def test_small_chunks_give_the_same_records(spark, sf001):
+    files = read_landed_files(spark, sf001)
+    whole = {(r.object_key, r.record_no): r.text for r in landed.records(files).collect()}
+    chunked = {(r.object_key, r.record_no): r.text for r in landed.records(files, chunk_lines=7).collect()}
+    assert chunked == whole
+
+
+def test_multi_line_record_across_chunks(spark):
+    # made-up body for the test: a quoted field spanning several short chunks
+    body = "h\r\n" + "a,\"x\n\ny\nz\",b\r\n" + "c,d\r\n"
+    df = spark.createDataFrame([("k", date(2023, 9, 10), body)], "object_key string, ds date, body string")
+    got = sorted((r.record_no, r.text) for r in landed.records(df, chunk_lines=2).collect())
+    assert got == [(1, 'a,"x\n\ny\nz",b'), (2, "c,d")]
