@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from railpulse.functions.status import EVENT_SOURCES, EVENT_TYPES, VARIATION_STATUSES
 
@@ -113,7 +112,7 @@ def _literal_rows(df: DataFrame, rows: list[tuple[str, str, int]]) -> DataFrame:
 
 def quality_report(staged: DataFrame, contract: tuple[Check, ...] = CONTRACT) -> DataFrame:
     """One row per check: check_name, column_name, failures and passed (failures = 0)."""
-    row_checks = tuple(c for c in contract if c in ROW_CHECKS or c.check_name in ("not_null", "accepted_values"))
+    row_checks = tuple(c for c in contract if c.check_name in ("not_null", "accepted_values"))
     schema_checks = tuple(c for c in contract if c.check_name in ("column_exists", "column_type"))
     report = row_check_counts(staged, row_checks)
     if schema_checks:
@@ -135,53 +134,36 @@ def quarantine_invalid(staged: DataFrame) -> DataFrame:
     return flagged.where(F.size("failed_checks") > 0)
 
 
+def failing_checks(df: DataFrame, checks: tuple[Check, ...] = ROW_CHECKS, with_value: bool = False) -> Column:
+    """Array of (check_name, column_name[, value]) structs for the row checks a row breaks."""
+    entries = []
+    for c in checks:
+        if not _present(df, c):
+            continue
+        fields = [F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name")]
+        if with_value:
+            fields.append(F.col(c.column_name).cast("string").alias("value"))
+        entries.append(F.when(fails(c), F.struct(*fields)))
+    return F.filter(F.array(*entries), lambda x: x.isNotNull())
+
+
 def failures_by_day(staged: DataFrame, day_col: str = "actual_timestamp_utc") -> DataFrame:
     """Failing rows per (London day, check); days come from the staged London time, null days grouped."""
-    present = [c for c in ROW_CHECKS if _present(staged, c)]
-    hits = F.filter(
-        F.array(
-            *[
-                F.when(fails(c), F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name")))
-                for c in present
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    exploded = staged.select(F.to_date(day_col).alias("day"), F.explode(hits).alias("h"))
+    exploded = staged.select(F.to_date(day_col).alias("day"), F.explode(failing_checks(staged)).alias("h"))
     return exploded.groupBy("day", "h.check_name", "h.column_name").agg(F.count(F.lit(1)).alias("failures"))
 
 
 def accepted_value_violations(raw: DataFrame) -> DataFrame:
     """(column_name, value, n) for each non-null value outside a column's accepted list, one scan."""
-    checks = [c for c in ROW_CHECKS if c.check_name == "accepted_values" and _present(raw, c)]
-    hits = F.filter(
-        F.array(
-            *[
-                F.when(fails(c), F.struct(F.lit(c.column_name).alias("column_name"), F.col(c.column_name).alias("value")))
-                for c in checks
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    exploded = raw.select(F.explode(hits).alias("h"))
+    checks = tuple(c for c in ROW_CHECKS if c.check_name == "accepted_values")
+    exploded = raw.select(F.explode(failing_checks(raw, checks, with_value=True)).alias("h"))
     return exploded.groupBy("h.column_name", "h.value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_row_check_counts(staged: DataFrame) -> DataFrame:
     """(check_name, column_name, failures) as a grouped count, usable on a stream."""
-    present = [c for c in ROW_CHECKS if _present(staged, c)]
-    hits = F.filter(
-        F.array(
-            *[
-                F.when(fails(c), F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name")))
-                for c in present
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return staged.select(F.explode(hits).alias("h")).groupBy("h.check_name", "h.column_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
+    exploded = staged.select(F.explode(failing_checks(staged)).alias("h"))
+    return exploded.groupBy("h.check_name", "h.column_name").agg(F.count(F.lit(1)).alias("failures"))
 
 
 _STAGED_DUCK = """
