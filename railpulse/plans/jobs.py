@@ -424,15 +424,18 @@ def dedup_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Let corrections replace what they correct in the stored deduplicated table; return its rows.
 
-    Only the UTC days holding a row of a corrected report are rewritten.
+    Only the UTC days holding a row of a corrected report are read and
+    rewritten: every row of such a report lies in those days, so each report
+    is complete there, and the day filter prunes the other partitions.
     """
     prepare_session(spark)
     target = f"{work_dir(spark, 'apply_corrections')}/movements"
     distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
     day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
-    stored = day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
-    days = dedup.corrected_days(stored)
-    current = day_table.with_day(dedup.apply_corrections(stored)).join(days, "ds", "left_semi")
+    stored = day_table.read_day_table(spark, target)
+    days = models.broadcast_if_small(dedup.corrected_days(stored.select(*MOVEMENT_COLUMNS)).checkpoint(eager=True))
+    affected = stored.join(days, stored["ds"].eqNullSafe(days["ds"]), "left_semi").select(*MOVEMENT_COLUMNS)
+    current = day_table.with_day(dedup.apply_corrections(affected))
     # Cut the lineage to the files about to be replaced before writing over them.
     day_table.overwrite_days(current.checkpoint(eager=True), target, allow_null=True)
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
