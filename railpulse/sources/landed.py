@@ -58,37 +58,44 @@ CHUNK_LINES = 50_000
 def records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """(object_key, ds, record_no, text): CSV records after the header, line ends removed.
 
-    ``record_no`` is 1-based after the header record. The running count of
-    quotes is a two-level prefix sum: quote totals per chunk of lines give
-    each chunk its starting offset, and a window over one chunk adds the rest,
-    so no window partition holds more than ``chunk_lines`` lines of a file.
+    ``record_no`` is 1-based after the header record. A record ends on a line
+    where the file's running count of quotes is even. The running count is a
+    two-level prefix sum: one window per chunk of ``chunk_lines`` lines counts
+    quotes, and lines with an even and with an odd local count, up to each
+    line; a small per-chunk table then gives every chunk its quote offset and
+    the number of record ends before it. Lines are sorted once, and no window
+    partition holds more than one chunk of one file.
     """
     lines = (
         body_lines(landed)
         .withColumn("q", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
         .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
     )
-    per_chunk = lines.groupBy("object_key", "chunk").agg(
-        F.sum("q").alias("__cq"), F.sum(((F.col("q") % 2) == 0).cast("int")).alias("__even_lines")
-    )
-    wc = Window.partitionBy("object_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        "object_key", "chunk", F.coalesce(F.sum("__cq").over(wc), F.lit(0)).alias("__q0")
-    )
     w = Window.partitionBy("object_key", "chunk").orderBy("line_no")
-    cum = F.col("__q0") + F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = lines.join(offsets, ["object_key", "chunk"]).withColumn("__cum", cum)
-    marked = marked.withColumn("__end", (F.col("__cum") % 2 == 0).cast("int"))
-    ends_in_chunk = F.coalesce(F.sum("__end").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    chunk_ends = marked.groupBy("object_key", "chunk").agg(F.sum("__end").alias("__ce"))
-    end_offsets = chunk_ends.select(
-        "object_key", "chunk", F.coalesce(F.sum("__ce").over(wc), F.lit(0)).alias("__e0")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = lines.withColumn("__lc", F.sum("q").over(upto)).withColumn("__pos", F.row_number().over(w))
+    even_local = ((F.col("__lc") % 2) == 0).cast("int")
+    local = local.withColumn("__even_before", F.sum(even_local).over(upto) - even_local)
+    per_chunk = local.groupBy("object_key", "chunk").agg(
+        F.sum("q").alias("__cq"), F.sum(even_local).alias("__ne"), F.count(F.lit(1)).alias("__nl")
+    )
+    before = Window.partitionBy("object_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    with_q0 = per_chunk.withColumn("__q0", F.coalesce(F.sum("__cq").over(before), F.lit(0)))
+    ends = F.when(F.col("__q0") % 2 == 0, F.col("__ne")).otherwise(F.col("__nl") - F.col("__ne"))
+    offsets = with_q0.withColumn("__ends", ends).select(
+        "object_key", "chunk", "__q0", F.coalesce(F.sum("__ends").over(before), F.lit(0)).alias("__e0")
     )
-    marked = (
-        marked.withColumn("__in_chunk", ends_in_chunk)
-        .join(end_offsets, ["object_key", "chunk"])
-        .withColumn("record_no", F.col("__e0") + F.col("__in_chunk"))
-        .withColumn("__single", (F.col("__end") == 1) & ((F.col("__cum") - F.col("q")) % 2 == 0))
+    marked = local.join(offsets, ["object_key", "chunk"])
+    even_q0 = F.col("__q0") % 2 == 0
+    ends_before = F.when(even_q0, F.col("__even_before")).otherwise(F.col("__pos") - 1 - F.col("__even_before"))
+    cum = F.col("__q0") + F.col("__lc")
+    marked = marked.select(
+        "object_key",
+        "ds",
+        "line_no",
+        "line",
+        (F.col("__e0") + ends_before).alias("record_no"),
+        ((cum % 2 == 0) & ((cum - F.col("q")) % 2 == 0)).alias("__single"),
     )
     single = marked.where("__single").select("object_key", "ds", "record_no", F.col("line").alias("text"))
     multi = (
