@@ -68,6 +68,11 @@ def raw_lower_bound(as_of: date | None, days: int = 30) -> Column:
     return F.lit(datetime(start.year, start.month, start.day, tzinfo=timezone.utc))
 
 
+def day_key(ts) -> tuple[Column, Column]:
+    """The UTC calendar day of an instant and its ``YYYYMMDD`` partition label."""
+    return utc_day(ts), day_label(ts)
+
+
 def day_label(ts) -> Column:
     """The ``YYYYMMDD`` label of an instant's UTC day, as used in partition decorators."""
     return F.date_format(to_utc_wall(ts), "yyyyMMdd")

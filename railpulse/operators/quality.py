@@ -71,6 +71,26 @@ def schema_failure(df: DataFrame, check: Check) -> int:
     return 0
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows breaking not-null on ``column`` (none means the check passes)."""
+    return df.where(fails(Check("not_null", column)))
+
+
+def check_accepted_values(df: DataFrame, column: str, values: tuple[str, ...]) -> DataFrame:
+    """(value, n) for each non-null value of ``column`` outside ``values``; nulls pass."""
+    return df.where(fails(Check("accepted_values", column, values))).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+
+
+def check_column_exists(df: DataFrame, column: str) -> bool:
+    """True when ``df`` has ``column``; reads only the schema."""
+    return schema_failure(df, Check("column_exists", column)) == 0
+
+
+def check_column_type(df: DataFrame, column: str, type_name: str) -> bool:
+    """True when ``column`` exists with the simple type ``type_name`` (e.g. string, timestamp_ntz)."""
+    return schema_failure(df, Check("column_type", column, type_name=type_name)) == 0
+
+
 def _present(df: DataFrame, check: Check) -> bool:
     return check.column_name in df.columns
 

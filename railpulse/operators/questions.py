@@ -30,6 +30,25 @@ def status_count_by_key(fact: DataFrame, key: str, status: str, name: str) -> Da
     return fact.groupBy(key).agg(count_status("variation_status", status).alias(name))
 
 
+def status_count_by_hour(fact: DataFrame, status: str, name: str, ts_col: str = TS) -> DataFrame:
+    """(hour, n): rows with exactly ``status`` per hour of a wall-clock time; no time is a null hour."""
+    return fact.groupBy(hour_of_day(ts_col).alias("hour")).agg(count_status("variation_status", status).alias(name))
+
+
+def filter_array_excludes(df: DataFrame, array_col: str, values: tuple[str, ...]) -> DataFrame:
+    """Rows whose array holds none of ``values``, with SQL NOT IN semantics.
+
+    ``x NOT IN (array)`` is never true when the array holds a null, so a row
+    whose array has a null element is dropped, as is one holding any value.
+    """
+    arr = F.col(array_col)
+    has_null = F.exists(arr, lambda x: x.isNull())
+    keep = ~has_null
+    for v in values:
+        keep = keep & ~F.array_contains(arr, F.lit(v))
+    return df.where(keep)
+
+
 def most_late_company(fact: DataFrame, as_of: date | None = None) -> DataFrame:
     """Companies with the most LATE reports since 30 days before ``as_of``, ties kept."""
     counts = status_count_by_key(filter_trailing_days(fact, as_of), "toc_id", LATE, "train_late")
@@ -50,10 +69,7 @@ def most_off_route_train(fact: DataFrame) -> DataFrame:
 
 def late_count_by_hour(fact: DataFrame) -> DataFrame:
     """LATE reports per London hour of day; rows without a time form a null-hour group."""
-    return (
-        fact.groupBy(hour_of_day(TS).alias("hour_each_day"))
-        .agg(count_status("variation_status", LATE).alias("number_of_late_train"))
-    )
+    return status_count_by_hour(fact, LATE, "number_of_late_train").withColumnRenamed("hour", "hour_each_day")
 
 
 def peak_late_hour(fact: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def rank_desc(df: DataFrame, metric: str, name: str = "rank", partition_by: list
     return df.withColumn(name, F.rank().over(w))
 
 
+def row_number_desc(df: DataFrame, metric: str, tiebreak: list[Column], name: str = "rn") -> DataFrame:
+    """Add ``name``: position of the group by ``metric`` highest first, ties ordered by ``tiebreak``."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(F.desc(metric), *tiebreak)))
+
+
 def top_with_ties(df: DataFrame, metric: str) -> DataFrame:
     """Every group whose ``metric`` equals the highest; no rows for empty input."""
     best = df.agg(F.max(metric).alias("__best"))

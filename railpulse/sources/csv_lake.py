@@ -53,6 +53,19 @@ def write_day_csv(day_rows: DataFrame, path: str) -> None:
     day_rows.select(*MOVEMENT_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def land_day(day_rows: DataFrame, root: str, ds: date, domain: str = "movements", table: str = "movements") -> str | None:
+    """Land one day's rows at its fixed key, replacing an earlier copy; an empty day lands nothing.
+
+    Returns the key written, or None for an empty day (Spark would otherwise
+    write a header-only object).
+    """
+    if day_rows.isEmpty():
+        return None
+    path = day_object_path(root, ds, domain, table)
+    write_day_csv(day_rows, path)
+    return path
+
+
 def read_day_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load landed CSV by position into the 29 typed columns; a bad value fails the load."""
     return spark.read.schema(MOVEMENT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
