@@ -4,7 +4,8 @@ Spark's CSV defaults would change the data (trimmed spaces, millisecond
 times, backslash escapes), so the writer and reader pin options that carry
 all 29 columns through unchanged: doubled-quote escaping, spaces kept,
 microsecond times with an explicit UTC offset, and multi-line records.
-A null is written as an empty field; an empty string reads back as null.
+A null is written as an empty field and an empty string as "", and the
+reader keeps the two apart, so both survive the round trip.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ CSV_WRITE_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# Text no field holds: only a bare empty field then reads as null, while a quoted "" stays "".
+_NULL_SENTINEL = "\u0000null\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -35,6 +38,8 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
+    "nullValue": _NULL_SENTINEL,
+    "emptyValue": "",
 }
 
 

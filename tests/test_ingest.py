@@ -34,6 +34,8 @@ def tricky(spark):
         _row(event_type="DEPARTURE ", actual_timestamp=datetime(2023, 9, 10, 23, 59, 59, 999999), platform="  ",
              train_id="1A23BC4510", toc_id="6 ", variation_status=" LATE"),
         _row(event_type="ARRIVAL", actual_timestamp=datetime(2023, 9, 11, 0, 0, 0), platform="12", toc_id="88"),
+        _row(event_type="ARRIVAL", actual_timestamp=datetime(2023, 9, 10, 12, 0, 0), platform="", line_ind="",
+             correction_ind=False, train_id="2B00XY0010"),
     ]
     return spark.createDataFrame(rows, MOVEMENT_SCHEMA)
 
@@ -49,7 +51,7 @@ def test_csv_round_trip_keeps_values(spark, tricky, scratch_dir):
 def test_ingest_day_loads_only_that_day_and_is_repeatable(spark, tricky, scratch_dir):
     target = f"{scratch_dir}/t"
     audit = ingest.ingest_day(spark, tricky, f"{scratch_dir}/lake", target, date(2023, 9, 10)).collect()[0]
-    assert (audit.source_rows, audit.loaded_rows, audit.status) == (2, 2, "loaded")
+    assert (audit.source_rows, audit.loaded_rows, audit.status) == (3, 3, "loaded")
     first = _sorted(day_table.read_day_table(spark, target).collect())
     ingest.ingest_day(spark, tricky, f"{scratch_dir}/lake", target, date(2023, 9, 10)).collect()
     assert _sorted(day_table.read_day_table(spark, target).collect()) == first
@@ -61,7 +63,7 @@ def test_empty_day_keeps_existing_partition(spark, tricky, scratch_dir):
     ingest.ingest_day(spark, tricky, f"{scratch_dir}/lake", target, date(2023, 9, 10)).collect()
     empty_source = tricky.where(F.col("actual_timestamp") >= F.lit(datetime(2023, 9, 11)))
     audit = ingest.ingest_day(spark, empty_source, f"{scratch_dir}/lake", target, date(2023, 9, 10)).collect()[0]
-    assert (audit.source_rows, audit.loaded_rows, audit.status) == (0, 2, "empty")
+    assert (audit.source_rows, audit.loaded_rows, audit.status) == (0, 3, "empty")
 
 
 def test_row_of_another_day_fails_and_changes_nothing(spark, tricky, scratch_dir):
@@ -101,3 +103,33 @@ def test_backfill_matches_daily_loads_and_reruns(spark, sf001, scratch_dir):
     assert all(r.status == "skipped" for r in rerun.values() if r.source_rows > 0)
     again = {r.ds: r for r in ingest.backfill_range(spark, movements, target, start, end, replace=True).collect()}
     assert {d: r.loaded_rows for d, r in again.items()} == {d: r.loaded_rows for d, r in audit.items()}
+
+
+def test_bad_boolean_fails_the_load_and_keeps_the_partition(spark, tricky, scratch_dir):
+    target = f"{scratch_dir}/t"
+    ingest.write_day_table(tricky, target)
+    before = _sorted(day_table.read_day_table(spark, target).collect())
+    header = ",".join(MOVEMENT_COLUMNS)
+    fields = [""] * 29
+    fields[MOVEMENT_COLUMNS.index("actual_timestamp")] = "2023-09-10 08:00:00.000000+00:00"
+    fields[MOVEMENT_COLUMNS.index("correction_ind")] = "maybe"  # made-up bad value for the test
+    landed = f"{scratch_dir}/landed"
+    import os
+
+    os.makedirs(landed)
+    with open(f"{landed}/part-0.csv", "w") as fh:
+        fh.write(header + "\r\n" + ",".join(fields) + "\r\n")
+    with pytest.raises(Exception):
+        day_table.overwrite_days(day_table.with_day(csv_lake.read_day_csv(spark, landed)), target, allowed=[date(2023, 9, 10)])
+    assert _sorted(day_table.read_day_table(spark, target).collect()) == before
+
+
+def test_reconcile_flags_trimmed_and_missing_days(spark, sf001, scratch_dir):
+    target = f"{scratch_dir}/t"
+    movements = read_movements(spark, sf001)
+    ingest.write_day_table(movements.where(F.col("actual_timestamp") < F.lit(datetime(2023, 11, 1))), target)
+    ingest.overwrite_day(spark, filter_event_day(movements, date(2023, 9, 10)).limit(3), target, date(2023, 9, 10)).collect()
+    rows = {r.ds: r for r in ingest.reconcile_counts(spark, movements, target).collect()}
+    assert rows[date(2023, 9, 10)].status == "mismatch" and rows[date(2023, 9, 10)].loaded_rows == 3
+    assert rows[date(2023, 11, 2)].status == "mismatch" and rows[date(2023, 11, 2)].loaded_rows == 0
+    assert rows[date(2023, 8, 15)].status == "match"
