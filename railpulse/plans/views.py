@@ -83,3 +83,22 @@ def view_row_counts(spark: SparkSession, names: tuple[str, ...] = VIEW_NAMES) ->
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _view_counts_sql() -> str:
+    from railpulse.operators import questions
+
+    joined = "SELECT m.toc_id FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id"
+    parts = [
+        "SELECT 'staged_movements' AS view_name, count(*) AS n_rows FROM movements",
+        "SELECT 'staged_companies', count(*) FROM operating_companies",
+        f"SELECT 'wide_fact', count(*) FROM ({joined})",
+        f"SELECT 'curated_fact', count(*) FROM ({joined})",
+    ]
+    for name in VIEW_NAMES[4:]:
+        parts.append(f"SELECT '{name}', count(*) FROM ({getattr(questions, name.upper() + '_SQL')})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement for the row counts of the nine views (reporting date 2023-11-08).
+PUBLISH_MODEL_VIEWS_SQL = _view_counts_sql()

@@ -91,3 +91,10 @@ def store_seed(companies: DataFrame, table_name: str, location: str) -> DataFram
     spark = companies.sparkSession
     companies.write.mode("overwrite").option("path", location).saveAsTable(table_name)
     return spark.table(table_name)
+
+
+# DuckDB statement for the rows the sample export (2023-10-29) reads back.
+EXPORT_DAY_CSV_SQL = """
+SELECT * FROM movements
+WHERE actual_timestamp >= TIMESTAMPTZ '2023-10-29 00:00:00+00' AND actual_timestamp < TIMESTAMPTZ '2023-10-30 00:00:00+00'
+"""
