@@ -97,3 +97,66 @@ def test_multi_line_record_across_chunks(spark):
     df = spark.createDataFrame([("k", date(2023, 9, 10), body)], "object_key string, ds date, body string")
     got = sorted((r.record_no, r.text) for r in landed.records(df, chunk_lines=2).collect())
     assert got == [(1, 'a,"x\n\ny\nz",b'), (2, "c,d")]
+
+
+def _typed(fields):
+    from railpulse.schema import MOVEMENT_SCHEMA
+
+    out = []
+    for f, text in zip(MOVEMENT_SCHEMA.fields, fields):
+        kind = f.dataType.simpleString()
+        if text == "":
+            out.append(None)
+        elif kind == "boolean":
+            out.append(text.lower() == "true")
+        elif kind == "bigint":
+            out.append(int(text))
+        elif kind == "timestamp":
+            out.append(datetime.fromisoformat(text).astimezone(timezone.utc).replace(tzinfo=None))
+        else:
+            out.append(text)
+    return tuple(out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_strict_load_types_accepted_files(spark, scale):
+    from collections import Counter
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    files = read_landed_files(spark, tables)
+    rows = files.collect()
+    _, bad = reference_parse(rows)
+    rejected = {k for k, _ in bad}
+    want = Counter()
+    for r in rows:
+        if r.object_key in rejected:
+            continue
+        for fields in list(csv.reader(io.StringIO(r.body, newline="")))[1:]:
+            want[(r.object_key, r.ds) + _typed(fields)] += 1
+    accepted, rejected_df = landed.strict_load(files)
+    got = Counter(tuple(x) for x in accepted.collect())
+    assert {r.object_key for r in rejected_df.collect()} == rejected
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_missing_landed_days_match_reference(spark, scale):
+    from datetime import timedelta
+
+    from railpulse.plans import jobs
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    counts, _ = reference_parse(read_landed_files(spark, tables).collect())
+    per_day = {}
+    for ds, records, _ in counts.values():
+        per_day[ds] = max(per_day.get(ds, 0), records)
+    want = {}
+    day = date(2023, 8, 1)
+    while day <= date(2023, 11, 8):
+        if day not in per_day:
+            want[day] = "no_file"
+        elif per_day[day] == 0:
+            want[day] = "only_empty_files"
+        day += timedelta(days=1)
+    got = {r.ds: r.reason for r in jobs.missing_landed_days(spark, tables).collect()}
+    assert got == want
