@@ -32,8 +32,13 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def body_lines(landed: DataFrame) -> DataFrame:
-    """(object_key, ds, line_no, line): the text lines of each body; a final line end adds none."""
-    parts = landed.select("object_key", "ds", F.split("body", "\n").alias("__parts"))
+    """(object_key, ds, line_no, line): the text lines of each body; a final line end adds none.
+
+    Bodies are hash-partitioned by file first, so bodies are split in parallel
+    and every later window and per-chunk aggregate keyed by file needs no
+    shuffle of the (larger) exploded lines.
+    """
+    parts = landed.repartition("object_key").select("object_key", "ds", F.split("body", "\n").alias("__parts"))
     # The empty piece after a final line end is not a line.
     trimmed = parts.select(
         "object_key",
@@ -51,7 +56,7 @@ def line_counts(landed: DataFrame) -> DataFrame:
     return landed.select("object_key", F.when(F.length("body") == 0, 0).otherwise(n).cast("long").alias("lines"))
 
 
-# Lines per chunk of a body for the running quote count; bounds each window partition.
+# Lines per chunk of a body for the running quote count; bounds each window group.
 CHUNK_LINES = 50_000
 
 
@@ -62,9 +67,10 @@ def records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     where the file's running count of quotes is even. The running count is a
     two-level prefix sum: one window per chunk of ``chunk_lines`` lines counts
     quotes, and lines with an even and with an odd local count, up to each
-    line; a small per-chunk table then gives every chunk its quote offset and
-    the number of record ends before it. Lines are sorted once, and no window
-    partition holds more than one chunk of one file.
+    line; a small per-chunk table, broadcast back, then gives every chunk its
+    quote offset and the number of record ends before it. Bodies are
+    partitioned by file once, so the windows, the per-chunk totals and the
+    gathering of each record's lines all run without shuffling lines.
     """
     lines = (
         body_lines(landed)
@@ -88,23 +94,13 @@ def records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     marked = local.join(offsets, ["object_key", "chunk"])
     even_q0 = F.col("__q0") % 2 == 0
     ends_before = F.when(even_q0, F.col("__even_before")).otherwise(F.col("__pos") - 1 - F.col("__even_before"))
-    cum = F.col("__q0") + F.col("__lc")
-    marked = marked.select(
-        "object_key",
-        "ds",
-        "line_no",
-        "line",
-        (F.col("__e0") + ends_before).alias("record_no"),
-        ((cum % 2 == 0) & ((cum - F.col("q")) % 2 == 0)).alias("__single"),
-    )
-    single = marked.where("__single").select("object_key", "ds", "record_no", F.col("line").alias("text"))
-    multi = (
-        marked.where(~F.col("__single"))
-        .groupBy("object_key", "ds", "record_no")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"))
-        .select("object_key", "ds", "record_no", F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("text"))
+    marked = marked.select("object_key", "ds", "line_no", "line", (F.col("__e0") + ends_before).alias("record_no"))
+    # Rows are already partitioned by file, so gathering each record's lines needs no shuffle.
+    gathered = marked.groupBy("object_key", "ds", "record_no").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
     )
-    out = single.unionByName(multi).where(F.col("record_no") >= 1)
+    text = F.array_join(F.transform("__parts", lambda p: p["line"]), "\n")
+    out = gathered.where(F.col("record_no") >= 1).select("object_key", "ds", "record_no", text.alias("text"))
     return out.withColumn("text", F.regexp_replace("text", "\r$", "")).withColumn("record_no", F.col("record_no").cast("long"))
 
 
