@@ -1,79 +1,68 @@
 """Per-train sequence analytics: delay changes, streaks, dwells and section times.
 
-Exact repeat rows count once. The rows are hash-partitioned by train once;
-the deduplication and every per-train window then run inside that
-partitioning, so the whole job shuffles the table a single time. A train run
-has at most a few dozen reports, so a train's window partition stays small.
-
-A train's reports are ordered by event time, then ARRIVAL before DEPARTURE,
-then location, minutes and status, nulls first.
+Exact repeat rows count once. Sequences come from ``railpulse.operators.sequences``:
+rows are partitioned by (train, hour of event time), so even a train holding a
+large share of all reports is spread over many tasks, and the neighbours and
+positions that cross hour borders are stitched through a small per-bucket
+table. Per-train totals are partial/final aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.status import EARLY, LATE, ON_TIME, signed_variation
 from railpulse.functions.time import london_day
+from railpulse.operators.sequences import ORDER_KEYS, bucketed_rows, distinct_reports, with_neighbours, with_positions
+from railpulse.schema import MOVEMENT_COLUMNS
 
-ORDER_KEYS = ("actual_timestamp", "event_type", "loc_stanox", "timetable_variation", "variation_status")
-
-
-def train_order() -> list[Column]:
-    return [F.asc_nulls_first(c) for c in ORDER_KEYS]
 
+def distinct_train_rows(movements: DataFrame) -> DataFrame:
+    """Distinct rows with a train, times optional; for per-train totals, which need no order.
 
-def train_window() -> Window:
-    return Window.partitionBy("train_id").orderBy(*train_order())
-
-
-def distinct_train_reports(movements: DataFrame, require_time: bool = True) -> DataFrame:
-    """Distinct rows with a train (and, by default, an event time), hash-partitioned by train."""
-    kept = movements.where(F.col("train_id").isNotNull())
-    if require_time:
-        kept = kept.where(F.col("actual_timestamp").isNotNull())
-    return kept.repartition("train_id").dropDuplicates()
+    Repeats are removed by a partial/final aggregation on all columns, which
+    collapses copies inside each task before the shuffle.
+    """
+    return movements.where(F.col("train_id").isNotNull()).dropDuplicates(MOVEMENT_COLUMNS)
 
 
 def train_delay_change(movements: DataFrame) -> DataFrame:
     """Every report with its signed delay, the previous report's signed delay and the change."""
-    w = train_window()
-    reports = distinct_train_reports(movements).withColumn("signed_variation", signed_variation())
-    prev = F.lag("signed_variation").over(w)
-    return reports.select(
+    rows = bucketed_rows(movements).withColumn("signed_variation", signed_variation())
+    paired = with_neighbours(rows, ["signed_variation"], "prev")
+    return paired.select(
         "train_id",
         "actual_timestamp",
         "loc_stanox",
         "event_type",
         "signed_variation",
-        prev.alias("prev_signed_variation"),
-    ).withColumn("change", F.col("signed_variation") - F.col("prev_signed_variation"))
+        "prev_signed_variation",
+        (F.col("signed_variation") - F.col("prev_signed_variation")).alias("change"),
+    )
 
 
 def longest_late_streak_per_train(movements: DataFrame) -> DataFrame:
     """Per train, the longest run of consecutive LATE reports and when it began (earliest on ties).
 
-    Gaps and islands: within a train, position minus position among LATE
-    reports is constant along a run of LATE reports.
+    Gaps and islands: along a run of LATE reports, a report's position in its
+    train minus its position among the train's LATE reports is constant.
     """
-    reports = distinct_train_reports(movements)
-    is_late = F.col("variation_status") == LATE
-    w = train_window()
-    numbered = reports.select(
-        "train_id", "actual_timestamp", F.coalesce(is_late, F.lit(False)).alias("late"), F.row_number().over(w).alias("pos")
-    )
-    wl = Window.partitionBy("train_id", "late").orderBy("pos")
-    islands = numbered.withColumn("island", F.col("pos") - F.row_number().over(wl))
+    rows = bucketed_rows(movements)
+    reports = distinct_reports(rows)
+    is_late = F.coalesce(F.col("variation_status") == LATE, F.lit(False))
+    positioned = with_positions(reports, flag=is_late)
     streaks = (
-        islands.where("late")
+        positioned.where(is_late)
+        .withColumn("island", F.col("__pos") - F.col("__flag_pos"))
         .groupBy("train_id", "island")
-        .agg(F.count(F.lit(1)).alias("length"), F.min(F.struct("pos", "actual_timestamp")).alias("first"))
+        .agg(F.count(F.lit(1)).alias("length"), F.min(F.struct("__pos", "actual_timestamp")).alias("first"))
     )
     best = streaks.groupBy("train_id").agg(
-        F.max(F.struct(F.col("length"), -F.col("first.pos"), F.col("first.actual_timestamp"))).alias("b")
+        F.max(F.struct(F.col("length"), -F.col("first.__pos"), F.col("first.actual_timestamp"))).alias("b")
     )
-    trains = reports.select("train_id").distinct()
+    # Every train, from the rows before the shuffle: the distinct is combined inside each task.
+    trains = rows.select("train_id").distinct()
     return trains.join(best, "train_id", "left").select(
         "train_id",
         F.coalesce(F.col("b.length"), F.lit(0)).cast("long").alias("longest_streak"),
@@ -83,7 +72,7 @@ def longest_late_streak_per_train(movements: DataFrame) -> DataFrame:
 
 def delay_recovered_trains(movements: DataFrame, min_minutes: int = 5) -> DataFrame:
     """Trains once at least ``min_minutes`` LATE whose last report is ON TIME or EARLY."""
-    reports = distinct_train_reports(movements)
+    reports = distinct_train_rows(movements).where(F.col("actual_timestamp").isNotNull())
     is_late = F.col("variation_status") == LATE
     per_train = reports.groupBy("train_id").agg(
         F.max(F.when(is_late, F.col("timetable_variation"))).alias("max_late_minutes"),
@@ -100,18 +89,22 @@ def _seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def dwell_times_by_location(movements: DataFrame) -> DataFrame:
-    """Time between an ARRIVAL and the directly following DEPARTURE at the same location."""
-    w = train_window()
-    reports = distinct_train_reports(movements)
-    paired = reports.select(
+def _with_next_report(movements: DataFrame) -> DataFrame:
+    """Each distinct report with the type, location and time of the train's next report."""
+    nxt = with_neighbours(bucketed_rows(movements), ["event_type", "loc_stanox", "actual_timestamp"], "next")
+    return nxt.select(
         "event_type",
         "loc_stanox",
         "actual_timestamp",
-        F.lead("event_type").over(w).alias("next_type"),
-        F.lead("loc_stanox").over(w).alias("next_loc"),
-        F.lead("actual_timestamp").over(w).alias("next_time"),
+        F.col("next_event_type").alias("next_type"),
+        F.col("next_loc_stanox").alias("next_loc"),
+        F.col("next_actual_timestamp").alias("next_time"),
     )
+
+
+def dwell_times_by_location(movements: DataFrame) -> DataFrame:
+    """Time between an ARRIVAL and the directly following DEPARTURE at the same location."""
+    paired = _with_next_report(movements)
     dwells = paired.where(
         (F.col("event_type") == "ARRIVAL")
         & (F.col("next_type") == "DEPARTURE")
@@ -125,16 +118,7 @@ def dwell_times_by_location(movements: DataFrame) -> DataFrame:
 
 def section_running_times(movements: DataFrame) -> DataFrame:
     """Time from a DEPARTURE to the directly following ARRIVAL at another location, per location pair."""
-    w = train_window()
-    reports = distinct_train_reports(movements)
-    paired = reports.select(
-        "event_type",
-        "loc_stanox",
-        "actual_timestamp",
-        F.lead("event_type").over(w).alias("next_type"),
-        F.lead("loc_stanox").over(w).alias("next_loc"),
-        F.lead("actual_timestamp").over(w).alias("next_time"),
-    )
+    paired = _with_next_report(movements)
     runs = paired.where(
         (F.col("event_type") == "DEPARTURE")
         & (F.col("next_type") == "ARRIVAL")
@@ -152,7 +136,7 @@ def section_running_times(movements: DataFrame) -> DataFrame:
 
 def train_journey_summary(movements: DataFrame) -> DataFrame:
     """One row per train: reports, first and last time, LATE reports, worst lateness, terminated."""
-    reports = distinct_train_reports(movements, require_time=False)
+    reports = distinct_train_rows(movements)
     is_late = F.col("variation_status") == LATE
     return reports.groupBy("train_id").agg(
         F.count(F.lit(1)).alias("reports"),
@@ -170,8 +154,9 @@ def service_destination_punctuality(movements: DataFrame) -> DataFrame:
     A run is a (service, train) pair with a terminating report; its
     destination is the latest terminating report, ties to the greatest status.
     """
-    kept = movements.where(F.col("train_service_code").isNotNull())
-    reports = distinct_train_reports(kept)
+    reports = distinct_train_rows(movements).where(
+        F.col("actual_timestamp").isNotNull() & F.col("train_service_code").isNotNull()
+    )
     dest = (
         reports.where(F.col("train_terminated"))
         .groupBy("train_service_code", "train_id")
@@ -194,8 +179,9 @@ def company_ppm_by_day(movements: DataFrame, threshold_minutes: int = 5) -> Data
     The day is the London date of the destination report; the company is that
     report's toc_id (null is a group).
     """
-    kept = movements.where(F.col("train_service_code").isNotNull())
-    reports = distinct_train_reports(kept)
+    reports = distinct_train_rows(movements).where(
+        F.col("actual_timestamp").isNotNull() & F.col("train_service_code").isNotNull()
+    )
     dest = (
         reports.where(F.col("train_terminated"))
         .groupBy("train_service_code", "train_id")
