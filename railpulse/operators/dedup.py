@@ -7,7 +7,7 @@ correction report supersedes the other reports of the same identity
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
@@ -40,20 +40,22 @@ def apply_corrections(movements: DataFrame) -> DataFrame:
 
     Repeats count once. In an identity group holding a correction, only the
     corrections with the greatest event time (nulls lowest) stay; groups
-    without one keep all rows. Rows are partitioned by identity once, and the
-    deduplication and group window both run inside that partitioning.
-    Idempotent.
+    without one keep all rows. The latest correction per identity is a
+    max over the correction rows alone, combined inside each task; it is then
+    joined back null-safely, so a hot identity is a skewed join key that
+    adaptive execution splits, never a group buffered in one task. Idempotent.
     """
-    distinct = movements.repartition(*IDENTITY).dropDuplicates(MOVEMENT_COLUMNS)
-    w = Window.partitionBy(*IDENTITY)
-    is_corr = F.coalesce(F.col("correction_ind"), F.lit(False))
-    flagged = distinct.select(
-        "*",
-        F.max(is_corr.cast("int")).over(w).alias("__has_corr"),
-        F.max(F.when(is_corr, F.col("actual_timestamp"))).over(w).alias("__latest"),
+    distinct = movements.dropDuplicates(MOVEMENT_COLUMNS)
+    latest = (
+        distinct.where(F.col("correction_ind"))
+        .groupBy(*IDENTITY)
+        .agg(F.max("actual_timestamp").alias("__latest"), F.lit(True).alias("__has_corr"))
     )
-    keep = (F.col("__has_corr") == 0) | (is_corr & F.col("actual_timestamp").eqNullSafe(F.col("__latest")))
-    return flagged.where(keep).select(*MOVEMENT_COLUMNS)
+    cond = [distinct[c].eqNullSafe(latest[c]) for c in IDENTITY]
+    joined = distinct.join(latest, cond, "left").select(distinct["*"], "__latest", "__has_corr")
+    is_corr = F.coalesce(F.col("correction_ind"), F.lit(False))
+    keep = F.col("__has_corr").isNull() | (is_corr & F.col("actual_timestamp").eqNullSafe(F.col("__latest")))
+    return joined.where(keep).select(*MOVEMENT_COLUMNS)
 
 
 def corrected_days(movements: DataFrame) -> DataFrame:
