@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.status import EARLY, LATE, OFF_ROUTE, ON_TIME, TIMED_STATUSES, count_status
 from railpulse.functions.time import hour_of_day, to_local_time
-from railpulse.operators.ranking import rank_desc, top_k_with_ties, top_with_ties_per
+from railpulse.operators.ranking import top_k_with_ties, top_with_ties_per
 
 
 def with_london_time(movements: DataFrame) -> DataFrame:

@@ -379,10 +379,9 @@ def export_day_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = param(spark, "export_ds", DEFAULT_EXPORT_DS)
     root = param(spark, "lake_root", "") or work_dir(spark, "lake")
     day_rows = extract.filter_event_day(read_movements(spark, tables_dir), ds)
-    path = csv_lake.day_object_path(root, ds)
-    if day_rows.isEmpty():
+    path = csv_lake.land_day(day_rows, root, ds)
+    if path is None:
         return spark.createDataFrame([], MOVEMENT_SCHEMA)
-    csv_lake.write_day_csv(day_rows, path)
     return csv_lake.read_day_csv(spark, path)
 
 

@@ -41,11 +41,6 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return data_dir("sf0.001")
-
-
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="railpulse-run-")

@@ -111,3 +111,28 @@ def test_single_checks(spark):
     assert check_column_exists(staged, "toc_id") and not check_column_exists(staged, "nope")
     assert check_column_type(staged, "actual_timestamp_utc", "timestamp_ntz")
     assert not check_column_type(staged, "toc_id", "timestamp_ntz")
+
+
+def test_inventory_helpers(spark, fact):
+    from pyspark.sql import functions as F
+
+    from railpulse.functions.status import status_flag
+    from railpulse.functions.time import day_key
+    from railpulse.operators.quality import quarantine_invalid
+    from railpulse.operators.ranking import row_number_desc
+
+    raw = _movements(spark, REPORTS)
+    day, label = day_key(F.col("actual_timestamp"))
+    first = raw.where("train_id = 'A'").select(day.alias("d"), label.alias("l")).orderBy("l").first()
+    assert (first.d, first.l) == (date(2023, 8, 30), "20230830")
+    flags = raw.where("train_id = 'F'").select(status_flag("variation_status", "EARLY").alias("f"))
+    assert sorted(r.f for r in flags.collect()) == [0, 1]  # EARLY gives 1, the null status 0
+    by_hour = questions.late_count_by_hour(fact)
+    ranked = row_number_desc(by_hour, "number_of_late_train", [F.asc_nulls_last("hour_each_day")])
+    assert [tuple(r) for r in ranked.where("rn = 1").select("hour_each_day", "number_of_late_train").collect()] == [(8, 3)]
+    rows = quarantine_invalid(models.staged_movements(raw)).collect()
+    # the made-up rows have no event_source, so every row breaks that rule
+    assert len(rows) == len(REPORTS)
+    bad = {(r.train_id, r.variation_status): r.failed_checks for r in rows}
+    assert bad[("F", None)] == ["not_null:event_source", "not_null:variation_status"]
+    assert bad[("C", "ON TIME")] == ["not_null:event_source"]

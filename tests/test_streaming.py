@@ -6,7 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from oracle import assert_same, rows_of_spark
+from oracle import rows_of_spark
 
 from railpulse.operators import dedup
 from railpulse.streaming import movement_streams as streams
