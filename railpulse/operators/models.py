@@ -63,3 +63,28 @@ def curated_fact(wide: DataFrame) -> DataFrame:
 def build_curated(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Raw movements and lookup through all three layers to the curated fact."""
     return curated_fact(wide_fact(staged_movements(raw), staged_companies(lookup)))
+
+
+def _london(c: str) -> str:
+    return f"timezone('Europe/London', {c})"
+
+
+_STAGED_SELECT = ", ".join(
+    f"{_london(c)} AS {staged_name(c)}" if c in TIME_COLUMNS else c for c in MOVEMENT_COLUMNS
+)
+
+# DuckDB statements over the stored tables that state what the model layers return.
+STAGED_MOVEMENTS_SQL = f"SELECT {_STAGED_SELECT} FROM movements"
+
+STAGED_COMPANIES_SQL = "SELECT toc_id, company_name FROM operating_companies"
+
+WIDE_FACT_SQL = f"""
+WITH s AS ({STAGED_MOVEMENTS_SQL})
+SELECT {", ".join("c.company_name" if c == "company_name" else f"s.{c}" for c in WIDE_COLUMNS)}
+FROM s LEFT JOIN operating_companies c ON s.toc_id = c.toc_id
+"""
+
+CURATED_FACT_SQL = f"""
+WITH w AS ({WIDE_FACT_SQL})
+SELECT {", ".join(CURATED_COLUMNS)} FROM w
+"""

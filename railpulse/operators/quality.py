@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.status import EVENT_SOURCES, EVENT_TYPES, VARIATION_STATUSES
+from railpulse.operators.models import STAGED_MOVEMENTS_SQL
 
 
 @dataclass(frozen=True)
@@ -250,21 +251,8 @@ f AS (
 SELECT day, check_name, column_name, count(*) AS failures FROM f GROUP BY ALL
 """
 
-# The 29 staged columns in DuckDB, event times as London wall-clock time.
-STAGED_MOVEMENTS_DUCK = """
-SELECT event_type, timezone('Europe/London', gbtt_timestamp) AS gbtt_timestamp_utc, original_loc_stanox,
-  timezone('Europe/London', planned_timestamp) AS planned_timestamp_utc, timetable_variation,
-  timezone('Europe/London', original_loc_timestamp) AS original_loc_timestamp_utc, current_train_id,
-  delay_monitoring_point, next_report_run_time, reporting_stanox,
-  timezone('Europe/London', actual_timestamp) AS actual_timestamp_utc, correction_ind, event_source,
-  train_file_address, platform, division_code, train_terminated, train_id, offroute_ind, variation_status,
-  train_service_code, toc_id, loc_stanox, auto_expected, direction_ind, route, planned_event_type,
-  next_report_stanox, line_ind
-FROM movements
-"""
-
 QUARANTINE_INVALID_MOVEMENTS_SQL = f"""
-WITH s AS ({STAGED_MOVEMENTS_DUCK}),
+WITH s AS ({STAGED_MOVEMENTS_SQL}),
 f AS (
   SELECT s.*, list_sort(list_filter([
     CASE WHEN event_type IS NULL THEN 'not_null:event_type' END,

@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from railpulse.operators import questions
+from railpulse.operators import models, questions
 from railpulse.plans import jobs
 
 CASES = [
+    ("staged_movements", models.STAGED_MOVEMENTS_SQL),
+    ("staged_companies", models.STAGED_COMPANIES_SQL),
+    ("wide_fact", models.WIDE_FACT_SQL),
+    ("curated_fact", models.CURATED_FACT_SQL),
     ("most_late_company", questions.MOST_LATE_COMPANY_SQL),
     ("most_on_time_company", questions.MOST_ON_TIME_COMPANY_SQL),
     ("most_off_route_train", questions.MOST_OFF_ROUTE_TRAIN_SQL),
