@@ -143,18 +143,32 @@ def location_network_components(movements: DataFrame, max_rounds: int = 64) -> D
 
 
 def location_importance_rank(
-    movements: DataFrame, damping: float = 0.85, tol: float = 5e-5, max_rounds: int = 300, check_every: int = 5
+    movements: DataFrame,
+    damping: float = 0.85,
+    tol: float = 5e-5,
+    max_rounds: int = 300,
+    check_every: int = 5,
+    broadcast_max_nodes: int = 200_000,
 ) -> DataFrame:
     """PageRank of locations over weighted consecutive-report links, dangling mass spread evenly.
 
     Iterates score(v) = (1-d)/N + d (sum of in-link shares + dangling/N)
     until the largest relative change in a round is below ``tol``; the
-    remaining error is then at most about tol x d / (1 - d).
+    remaining error is then at most about tol x d / (1 - d). When the node
+    count N is at most ``broadcast_max_nodes``, the score vector is broadcast
+    to the link table each round, so a round shuffles only the per-node sums.
+    Each round is checkpointed, which cuts the lineage, and convergence is
+    checked every ``check_every`` rounds.
     """
     nodes = location_nodes(movements).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("stanox"), F.lit(0.0).alias("score"))
+    small = n <= broadcast_max_nodes
+
+    def maybe_broadcast(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     edges = location_edges(movements)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     shares = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share")).checkpoint(eager=True)
@@ -163,12 +177,14 @@ def location_importance_rank(
     scores = base.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
     for i in range(1, max_rounds + 1):
         dangling = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm")).withColumn("__k", F.lit(1))
-        inflow = shares.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("inflow")
+        inflow = (
+            shares.join(maybe_broadcast(scores.select(F.col("node").alias("src"), "score")), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         )
         nxt = (
             scores.select("node", "dangling", F.col("score").alias("prev"))
-            .join(inflow, "node", "left")
+            .join(maybe_broadcast(inflow), "node", "left")
             .withColumn("__k", F.lit(1))
             .join(F.broadcast(dangling), "__k")
             .select(
@@ -177,8 +193,8 @@ def location_importance_rank(
                 "prev",
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("score"),
             )
-            .checkpoint(eager=True)
         )
+        nxt = nxt.checkpoint(eager=True)
         scores = nxt.drop("prev")
         if i % check_every == 0:
             delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score")).alias("d")).first()["d"]
