@@ -101,10 +101,12 @@ def test_pagerank_matches_power_iteration(spark, scale):
         if a is not None and b is not None and a != b:
             w[index[a], index[b]] += 1
     out = w.sum(axis=1)
+    has_out = out > 0
+    transition = np.zeros_like(w)
+    transition[has_out] = w[has_out] / out[has_out, None]
     s = np.full(n, 1.0 / n)
-    for _ in range(2000):
-        flow = (s[out > 0, None] * (w[out > 0] / out[out > 0, None])).sum(axis=0)
-        s = 0.15 / n + 0.85 * (flow + s[out == 0].sum() / n)
+    for _ in range(500):
+        s = 0.15 / n + 0.85 * (s @ transition + s[~has_out].sum() / n)
     got = {r.stanox: r.score for r in network.location_importance_rank(movements).collect()}
     assert set(got) == set(nodes)
     for name, i in index.items():
