@@ -25,10 +25,17 @@ def rename_links(movements: DataFrame) -> DataFrame:
     return linked.groupBy(F.col("train_id").alias("node")).agg(F.min("current_train_id").alias("nxt"))
 
 
-def _double(state: DataFrame, cols: dict[str, callable]) -> DataFrame:
-    """One pointer-doubling round: follow ``p`` to the state of the node it points at."""
+# Largest node table sent whole to every task; larger graphs join by shuffle.
+BROADCAST_MAX_NODES = 200_000
+
+
+def _double(state: DataFrame, cols: dict[str, callable], small: bool = False) -> DataFrame:
+    """One pointer-doubling round: follow ``p`` to the state of the node it points at.
+
+    ``small`` says the node count is known to be at most ``BROADCAST_MAX_NODES``.
+    """
     there = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
-    joined = state.join(there, state["p"] == there["t_node"], "left")
+    joined = state.join(F.broadcast(there) if small else there, state["p"] == there["t_node"], "left")
     return joined.select("node", *[fn(F.col(c), F.col(f"t_{c}")).alias(c) for c, fn in cols.items()])
 
 
@@ -47,6 +54,7 @@ def resolve_train_renames(movements: DataFrame) -> DataFrame:
     involved = links.select("node").union(links.select(F.col("nxt").alias("node"))).distinct()
     sub = involved.join(links, "node", "left").checkpoint(eager=True)
     n_sub = sub.count()
+    small = n_sub <= BROADCAST_MAX_NODES
     rounds = max(1, math.ceil(math.log2(n_sub + 1)) + 1)
 
     # Phase 1: where each walk settles, and the smallest node over 2^k steps.
@@ -55,6 +63,7 @@ def resolve_train_renames(movements: DataFrame) -> DataFrame:
         state = _double(
             state,
             {"p": lambda a, b: b, "m": lambda a, b: F.least(a, b), "linked": lambda a, b: a},
+            small,
         ).checkpoint(eager=True)
     # A walk still on a linked node after n steps is on a cycle; its window minimum is the cycle's minimum.
     settled = state.select("node", F.col("p").alias("y"))
@@ -70,7 +79,7 @@ def resolve_train_renames(movements: DataFrame) -> DataFrame:
     for _ in range(rounds):
         if state.join(terminals, "p", "left_anti").isEmpty():
             break
-        state = _double(state, {"p": lambda a, b: b, "d": lambda a, b: a + b}).checkpoint(eager=True)
+        state = _double(state, {"p": lambda a, b: b, "d": lambda a, b: a + b}, small).checkpoint(eager=True)
     resolved = state.select("node", F.col("p").alias("final_train_id"), F.col("d").alias("hops"))
     return nodes.join(resolved, "node", "left").select(
         F.col("node").alias("train_id"),
@@ -103,17 +112,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(adj: DataFrame) -> DataFrame:
+def _large_star(adj: DataFrame, small: bool = False) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = F.broadcast(m) if small else m
     return adj.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(adj: DataFrame) -> DataFrame:
+def _small_star(adj: DataFrame, small: bool = False) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     lower = adj.where(F.col("v") < F.col("u"))
     m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    spokes = lower.join(F.broadcast(m) if small else m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
     return spokes.union(own).where(F.col("u") != F.col("v"))
 
@@ -125,11 +135,12 @@ def location_network_components(movements: DataFrame, max_rounds: int = 64) -> D
     turn every component into a star around its smallest node in
     O(log^2 n) rounds, using only joins and min-aggregations.
     """
-    nodes = location_nodes(movements)
+    nodes = location_nodes(movements).checkpoint(eager=True)
+    small = nodes.count() <= BROADCAST_MAX_NODES
     edges = location_edges(movements).select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
     adj = _both_ways(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _both_ways(_small_star(_both_ways(_large_star(adj)))).checkpoint(eager=True)
+        nxt = _both_ways(_small_star(_both_ways(_large_star(adj, small)), small)).checkpoint(eager=True)
         same = nxt.exceptAll(adj).union(adj.exceptAll(nxt)).isEmpty()
         adj = nxt
         if same:
@@ -148,7 +159,7 @@ def location_importance_rank(
     tol: float = 5e-5,
     max_rounds: int = 300,
     check_every: int = 5,
-    broadcast_max_nodes: int = 200_000,
+    broadcast_max_nodes: int = BROADCAST_MAX_NODES,
 ) -> DataFrame:
     """PageRank of locations over weighted consecutive-report links, dangling mass spread evenly.
 
