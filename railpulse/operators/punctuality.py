@@ -188,6 +188,27 @@ def late_spike_days(movements: DataFrame, window_days: int = 14, sigmas: float =
     ).select("toc_id", "day", "late_reports", "baseline_mean", "baseline_std")
 
 
+def company_delay_minutes_by_day(movements: DataFrame) -> DataFrame:
+    """Minutes late and minutes early per company and London day, and the net delay.
+
+    ``late_minutes`` sums timetable_variation over LATE reports,
+    ``early_minutes`` over EARLY reports; ``net_minutes`` is their difference.
+    Reports with no minutes count 0.
+    """
+    minutes = F.coalesce(F.col("timetable_variation"), F.lit(0))
+    status = F.col("variation_status")
+    return (
+        with_london_time(movements)
+        .groupBy("toc_id", "day")
+        .agg(
+            _late().alias("late_reports"),
+            F.sum(F.when(status == LATE, minutes).otherwise(0)).cast("long").alias("late_minutes"),
+            F.sum(F.when(status == EARLY, minutes).otherwise(0)).cast("long").alias("early_minutes"),
+        )
+        .withColumn("net_minutes", F.col("late_minutes") - F.col("early_minutes"))
+    )
+
+
 def hourly_late_profile_by_company(movements: DataFrame) -> DataFrame:
     """LATE and all reports per company and London hour of day."""
     return (
@@ -359,3 +380,12 @@ SELECT * FROM (SELECT month, toc_id, late_reports,
   CAST(rank() OVER (PARTITION BY month ORDER BY late_reports DESC) AS INTEGER) AS late_rank FROM g)
 WHERE late_rank <= 3
 """
+
+COMPANY_DELAY_MINUTES_BY_DAY_SQL = f"""
+SELECT toc_id, {_LD} AS day, count(*) FILTER (WHERE variation_status = 'LATE') AS late_reports,
+  CAST(coalesce(sum(coalesce(timetable_variation, 0)) FILTER (WHERE variation_status = 'LATE'), 0) AS BIGINT) AS late_minutes,
+  CAST(coalesce(sum(coalesce(timetable_variation, 0)) FILTER (WHERE variation_status = 'EARLY'), 0) AS BIGINT) AS early_minutes,
+  CAST(coalesce(sum(coalesce(timetable_variation, 0)) FILTER (WHERE variation_status = 'LATE'), 0)
+    - coalesce(sum(coalesce(timetable_variation, 0)) FILTER (WHERE variation_status = 'EARLY'), 0) AS BIGINT) AS net_minutes
+FROM movements WHERE actual_timestamp IS NOT NULL GROUP BY 1, 2
+"""

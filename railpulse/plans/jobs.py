@@ -237,6 +237,11 @@ def late_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality.late_spike_days(_movements(spark, tables_dir))
 
 
+def company_delay_minutes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes late, minutes early and net delay per company and London day."""
+    return punctuality.company_delay_minutes_by_day(_movements(spark, tables_dir))
+
+
 def hourly_late_profile_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LATE and all reports per company and London hour."""
     return punctuality.hourly_late_profile_by_company(_movements(spark, tables_dir))

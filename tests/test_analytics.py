@@ -29,6 +29,7 @@ CASES = [
     ("hourly_late_profile_by_company", punctuality.HOURLY_LATE_PROFILE_BY_COMPANY_SQL),
     ("status_rollup_by_company", punctuality.STATUS_ROLLUP_BY_COMPANY_SQL),
     ("company_month_late_ranking", punctuality.COMPANY_MONTH_LATE_RANKING_SQL),
+    ("company_delay_minutes_by_day", punctuality.COMPANY_DELAY_MINUTES_BY_DAY_SQL),
 ]
 
 
