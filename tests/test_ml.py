@@ -63,3 +63,18 @@ def test_location_clusters_group_every_location_once(spark, sf001):
     locations = read_movements(spark, sf001).where("loc_stanox is not null and actual_timestamp is not null").select("loc_stanox").distinct().count()
     assert len(rows) == locations == len({r.loc_stanox for r in rows})
     assert {r.cluster for r in rows} <= set(range(6))
+
+
+def test_location_clusters_separate_profiles(spark, sf001):
+    from collections import defaultdict
+
+    profiles = {r.loc_stanox: np.array(r.hourly_late_share) for r in ml.hourly_lateness_profiles(read_movements(spark, sf001)).collect()}
+    clusters = {r.loc_stanox: r.cluster for r in jobs.location_delay_clusters(spark, sf001).collect()}
+    members = defaultdict(list)
+    for loc, c in clusters.items():
+        members[c].append(profiles[loc])
+    points = np.array(list(profiles.values()))
+    total = ((points - points.mean(axis=0)) ** 2).sum()
+    within = sum(((np.array(v) - np.mean(v, axis=0)) ** 2).sum() for v in members.values())
+    assert len(members) == 6
+    assert within < 0.8 * total
