@@ -133,3 +133,25 @@ def test_reconcile_flags_trimmed_and_missing_days(spark, sf001, scratch_dir):
     assert rows[date(2023, 9, 10)].status == "mismatch" and rows[date(2023, 9, 10)].loaded_rows == 3
     assert rows[date(2023, 11, 2)].status == "mismatch" and rows[date(2023, 11, 2)].loaded_rows == 0
     assert rows[date(2023, 8, 15)].status == "match"
+
+
+def test_csv_load_binds_by_position_with_crlf_and_other_header_names(spark, scratch_dir):
+    import os
+
+    # made-up landed file for the test: other header names, CRLF line ends, True/False text
+    header = ",".join(c + "_utc" if c.endswith("timestamp") else c for c in MOVEMENT_COLUMNS)
+    fields = [""] * 29
+    fields[MOVEMENT_COLUMNS.index("event_type")] = "DEPARTURE"
+    fields[MOVEMENT_COLUMNS.index("actual_timestamp")] = "2023-09-10 07:10:00+00:00"
+    fields[MOVEMENT_COLUMNS.index("correction_ind")] = "False"
+    fields[MOVEMENT_COLUMNS.index("train_terminated")] = "True"
+    fields[MOVEMENT_COLUMNS.index("platform")] = " 1"
+    fields[MOVEMENT_COLUMNS.index("timetable_variation")] = "4"
+    folder = f"{scratch_dir}/landed"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w", newline="") as fh:
+        fh.write(header + "\r\n" + ",".join(fields) + "\r\n")
+    row = csv_lake.read_day_csv(spark, folder).collect()[0]
+    assert row.event_type == "DEPARTURE" and row.platform == " 1" and row.timetable_variation == 4
+    assert row.correction_ind is False and row.train_terminated is True
+    assert row.actual_timestamp == datetime(2023, 9, 10, 7, 10, 0)
