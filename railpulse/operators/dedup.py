@@ -35,7 +35,7 @@ def duplicate_reports_by_day(movements: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(movements: DataFrame) -> DataFrame:
+def apply_corrections(movements: DataFrame, already_distinct: bool = False) -> DataFrame:
     """One current version of each report: corrections replace what they correct.
 
     Repeats count once. In an identity group holding a correction, only the
@@ -44,8 +44,10 @@ def apply_corrections(movements: DataFrame) -> DataFrame:
     max over the correction rows alone, combined inside each task; it is then
     joined back null-safely, so a hot identity is a skewed join key that
     adaptive execution splits, never a group buffered in one task. Idempotent.
+    ``already_distinct`` skips the deduplication for input known to hold no
+    exact repeats, such as a stored deduplicated table.
     """
-    distinct = movements.dropDuplicates(MOVEMENT_COLUMNS)
+    distinct = movements if already_distinct else movements.dropDuplicates(MOVEMENT_COLUMNS)
     latest = (
         distinct.where(F.col("correction_ind"))
         .groupBy(*IDENTITY)

@@ -439,7 +439,7 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = day_table.read_day_table(spark, target)
     days = models.broadcast_if_small(dedup.corrected_days(stored.select(*MOVEMENT_COLUMNS)).checkpoint(eager=True))
     affected = stored.join(days, stored["ds"].eqNullSafe(days["ds"]), "left_semi").select(*MOVEMENT_COLUMNS)
-    current = day_table.with_day(dedup.apply_corrections(affected))
+    current = day_table.with_day(dedup.apply_corrections(affected, already_distinct=True))
     # Cut the lineage to the files about to be replaced before writing over them.
     day_table.overwrite_days(current.checkpoint(eager=True), target, allow_null=True)
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
