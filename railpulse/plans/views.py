@@ -86,8 +86,6 @@ def view_row_counts(spark: SparkSession, names: tuple[str, ...] = VIEW_NAMES) ->
 
 
 def _view_counts_sql() -> str:
-    from railpulse.operators import questions
-
     joined = "SELECT m.toc_id FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id"
     parts = [
         "SELECT 'staged_movements' AS view_name, count(*) AS n_rows FROM movements",
