@@ -1,0 +1 @@
+"""Column expressions: London time, hours, day keys, cutoffs and status counts."""

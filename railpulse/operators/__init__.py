@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: model layers, questions, quality, analytics, graphs, models."""
