@@ -22,7 +22,7 @@ VARIATION = [f.name for f in MOVEMENT_SCHEMA.fields].index("timetable_variation"
 ACTUAL = [f.name for f in MOVEMENT_SCHEMA.fields].index("actual_timestamp")
 
 
-def reference_reason(fields: list[str], ds) -> str | None:
+def brute_force_reason(fields: list[str], ds) -> str | None:
     if len(fields) != 29:
         return "field_count"
     if any(fields[i] != "" and fields[i].lower() not in ("true", "false") for i in BOOLS):
@@ -38,7 +38,7 @@ def reference_reason(fields: list[str], ds) -> str | None:
     return None
 
 
-def reference_parse(rows):
+def brute_force_parse(rows):
     counts, bad = {}, {}
     for r in rows:
         records = list(csv.reader(io.StringIO(r.body, newline="")))[1:]
@@ -46,17 +46,17 @@ def reference_parse(rows):
         lines = 0 if body == "" else body.count("\n") + (0 if body.endswith("\n") else 1)
         counts[r.object_key] = (r.ds, len(records), lines)
         for no, fields in enumerate(records, start=1):
-            reason = reference_reason(fields, r.ds)
+            reason = brute_force_reason(fields, r.ds)
             if reason:
                 bad[(r.object_key, no)] = reason
     return counts, bad
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_records_and_reasons_match_reference(spark, scale):
+def test_records_and_reasons_match_brute_force(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     files = read_landed_files(spark, tables)
-    counts, bad = reference_parse(files.collect())
+    counts, bad = brute_force_parse(files.collect())
     got_counts = {r.object_key: (r.ds, r.records, r.lines) for r in landed.record_counts(files).collect()}
     assert got_counts == counts
     _, quarantined = landed.quarantine_split(files)
@@ -125,7 +125,7 @@ def test_strict_load_types_accepted_files(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     files = read_landed_files(spark, tables)
     rows = files.collect()
-    _, bad = reference_parse(rows)
+    _, bad = brute_force_parse(rows)
     rejected = {k for k, _ in bad}
     want = Counter()
     for r in rows:
@@ -140,13 +140,13 @@ def test_strict_load_types_accepted_files(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_missing_landed_days_match_reference(spark, scale):
+def test_missing_landed_days_match_brute_force(spark, scale):
     from datetime import timedelta
 
     from railpulse.plans import jobs
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    counts, _ = reference_parse(read_landed_files(spark, tables).collect())
+    counts, _ = brute_force_parse(read_landed_files(spark, tables).collect())
     per_day = {}
     for ds, records, _ in counts.values():
         per_day[ds] = max(per_day.get(ds, 0), records)
