@@ -15,6 +15,7 @@ store, which keeps it on local disk and checkpoints it incrementally.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,19 +121,17 @@ def quality_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
 def quality_counts_result(spark: SparkSession, sink: str) -> DataFrame:
     """The nine row checks with their final failure counts (0 for checks that never failed)."""
     checks = spark.createDataFrame([(c.check_name, c.column_name) for c in ROW_CHECKS], "check_name string, column_name string")
-    final = latest_per_key(spark, sink, ["check_name", "column_name"]) if _exists(spark, sink) else None
-    if final is None:
+    try:
+        final = latest_per_key(spark, sink, ["check_name", "column_name"])
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return checks.withColumn("failures", F.lit(0).cast("long"))
     return checks.join(final, ["check_name", "column_name"], "left").select(
         "check_name", "column_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 # DuckDB statements over the stored tables that state the results once the whole table has streamed.
 STREAM_INGEST_TO_DAY_PARTITIONS_SQL = """
 SELECT CAST(timezone('UTC', actual_timestamp) AS DATE) AS ds, count(*) AS rows
