@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
-from railpulse.schema import MOVEMENT_COLUMNS
+from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SELECT_UTC
 
 IDENTITY = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
 
@@ -67,10 +67,10 @@ def corrected_days(movements: DataFrame) -> DataFrame:
     return movements.join(corr_ids, cond, "left_semi").select(utc_day("actual_timestamp").alias("ds")).distinct()
 
 
-_COLS = ", ".join(MOVEMENT_COLUMNS)
+_COLS = MOVEMENT_SELECT_UTC
 
 # DuckDB statements over the stored tables that state what these return.
-DEDUP_MOVEMENTS_SQL = "SELECT DISTINCT * FROM movements"
+DEDUP_MOVEMENTS_SQL = f"SELECT DISTINCT {MOVEMENT_SELECT_UTC} FROM movements"
 
 DUPLICATE_REPORTS_BY_DAY_SQL = """
 SELECT CAST(timezone('UTC', actual_timestamp) AS DATE) AS day, sum(copies) AS rows, count(*) AS distinct_rows,

@@ -209,7 +209,7 @@ TRAIN_DELAY_CHANGE_SQL = f"""
 WITH {_DISTINCT},
 s AS (SELECT *, CASE variation_status WHEN 'LATE' THEN timetable_variation WHEN 'EARLY' THEN -timetable_variation
   WHEN 'ON TIME' THEN 0 END AS signed_variation FROM d)
-SELECT train_id, actual_timestamp, loc_stanox, event_type, signed_variation,
+SELECT train_id, timezone('UTC', actual_timestamp) AS actual_timestamp, loc_stanox, event_type, signed_variation,
   lag(signed_variation) OVER ({_ORDER}) AS prev_signed_variation,
   signed_variation - lag(signed_variation) OVER ({_ORDER}) AS change
 FROM s
@@ -224,7 +224,7 @@ s AS (SELECT train_id, island, count(*) AS len, min(pos) AS first_pos, arg_min(a
   FROM i WHERE late GROUP BY train_id, island),
 b AS (SELECT train_id, arg_max(len, len * 1000000 - first_pos) AS len,
   arg_max(start, len * 1000000 - first_pos) AS start FROM s GROUP BY train_id)
-SELECT t.train_id, coalesce(b.len, 0) AS longest_streak, b.start AS streak_start
+SELECT t.train_id, coalesce(b.len, 0) AS longest_streak, timezone('UTC', b.start) AS streak_start
 FROM (SELECT DISTINCT train_id FROM d) t LEFT JOIN b USING (train_id)
 """
 
@@ -261,7 +261,8 @@ SELECT from_stanox, to_stanox, count(*) AS runs, avg(seconds) AS mean_seconds, m
 
 TRAIN_JOURNEY_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM movements WHERE train_id IS NOT NULL)
-SELECT train_id, count(*) AS reports, min(actual_timestamp) AS first_seen, max(actual_timestamp) AS last_seen,
+SELECT train_id, count(*) AS reports, timezone('UTC', min(actual_timestamp)) AS first_seen,
+  timezone('UTC', max(actual_timestamp)) AS last_seen,
   count(*) FILTER (WHERE variation_status = 'LATE') AS late_reports,
   max(timetable_variation) FILTER (WHERE variation_status = 'LATE') AS max_late_minutes,
   coalesce(bool_or(train_terminated), false) AS terminated

@@ -84,7 +84,8 @@ def missing_landed_days(landed_counts: DataFrame, start: date, end: date) -> Dat
 LATEST_LOAD_STATUS_PER_FILE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM load_runs)
 SELECT object_key, arg_max(ds, (attempt, run_id)) AS ds, count(DISTINCT run_id) AS attempts,
-  arg_max(status, (attempt, run_id)) AS last_status, arg_max(finished_at, (attempt, run_id)) AS last_finished_at
+  arg_max(status, (attempt, run_id)) AS last_status,
+  timezone('UTC', arg_max(finished_at, (attempt, run_id))) AS last_finished_at
 FROM r GROUP BY object_key
 """
 

@@ -51,7 +51,8 @@ def join_fanout_report(movements: DataFrame, companies: DataFrame) -> DataFrame:
 
 # DuckDB statements over the stored tables that state what these return.
 UNMATCHED_COMPANY_CODES_SQL = """
-SELECT toc_id, count(*) AS reports, min(actual_timestamp) AS first_seen, max(actual_timestamp) AS last_seen
+SELECT toc_id, count(*) AS reports, timezone('UTC', min(actual_timestamp)) AS first_seen,
+  timezone('UTC', max(actual_timestamp)) AS last_seen
 FROM movements m WHERE NOT EXISTS (SELECT 1 FROM operating_companies c WHERE c.toc_id = m.toc_id)
 GROUP BY toc_id
 """

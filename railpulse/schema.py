@@ -77,3 +77,10 @@ CURATED_COLUMNS = [
     "toc_id",
     "company_name",
 ]
+
+
+# The 29 movement columns for DuckDB statements, instants as UTC wall-clock time, the form
+# in which a UTC Spark session returns timestamps.
+MOVEMENT_SELECT_UTC = ", ".join(
+    f"timezone('UTC', {c}) AS {c}" if c in TIME_COLUMNS else c for c in MOVEMENT_COLUMNS
+)

@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.schema import COMPANY_SCHEMA, MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+from railpulse.schema import COMPANY_SCHEMA, MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, MOVEMENT_SELECT_UTC
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -94,7 +94,7 @@ def store_seed(companies: DataFrame, table_name: str, location: str) -> DataFram
 
 
 # DuckDB statement for the rows the sample export (2023-10-29) reads back.
-EXPORT_DAY_CSV_SQL = """
-SELECT * FROM movements
+EXPORT_DAY_CSV_SQL = f"""
+SELECT {MOVEMENT_SELECT_UTC} FROM movements
 WHERE actual_timestamp >= TIMESTAMPTZ '2023-10-29 00:00:00+00' AND actual_timestamp < TIMESTAMPTZ '2023-10-30 00:00:00+00'
 """

@@ -23,7 +23,7 @@ from railpulse.functions.status import LATE
 from railpulse.functions.time import utc_day
 from railpulse.operators import models
 from railpulse.operators.quality import ROW_CHECKS, stream_row_check_counts
-from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, MOVEMENT_SELECT_UTC
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -139,20 +139,20 @@ FROM movements WHERE actual_timestamp IS NOT NULL GROUP BY 1
 """
 
 STREAM_LATE_COUNTS_HOURLY_SQL = """
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', actual_timestamp))) AS window_start, toc_id,
+SELECT date_trunc('hour', timezone('UTC', actual_timestamp)) AS window_start, toc_id,
   count(*) AS reports, count(*) FILTER (WHERE variation_status = 'LATE') AS late_reports
 FROM movements WHERE actual_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
 STREAM_TRAIN_LATEST_STATUS_SQL = """
-SELECT train_id, actual_timestamp AS last_seen, loc_stanox, event_type, variation_status, timetable_variation FROM (
+SELECT train_id, timezone('UTC', actual_timestamp) AS last_seen, loc_stanox, event_type, variation_status, timetable_variation FROM (
   SELECT *, row_number() OVER (PARTITION BY train_id ORDER BY actual_timestamp DESC, event_type DESC NULLS LAST,
     loc_stanox DESC NULLS LAST, variation_status DESC NULLS LAST, timetable_variation DESC NULLS LAST) AS rn
   FROM movements WHERE train_id IS NOT NULL AND actual_timestamp IS NOT NULL
 ) WHERE rn = 1
 """
 
-STREAM_DEDUP_REPORTS_SQL = "SELECT DISTINCT * FROM movements"
+STREAM_DEDUP_REPORTS_SQL = f"SELECT DISTINCT {MOVEMENT_SELECT_UTC} FROM movements"
 
 STREAM_QUALITY_COUNTS_SQL = """
 SELECT 'not_null' AS check_name, 'event_type' AS column_name, count(*) FILTER (WHERE event_type IS NULL) AS failures
