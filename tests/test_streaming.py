@@ -88,3 +88,29 @@ def test_stream_quality_counts(spark, landing):
     got = streams.quality_counts_result(spark, out)
     want = quality.row_check_counts(models.staged_movements(movements))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_hourly_counts_accept_five_days_of_lateness(spark, tmp_path):
+    from datetime import datetime
+
+    from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+
+    def rows(*times):
+        # made-up reports for the test: one company, LATE, at the given event times
+        out = []
+        for t in times:
+            row = {c: None for c in MOVEMENT_COLUMNS}
+            row.update(actual_timestamp=t, toc_id="06", variation_status="LATE", train_id="T1")
+            out.append(tuple(row[c] for c in MOVEMENT_COLUMNS))
+        return spark.createDataFrame(out, MOVEMENT_SCHEMA)
+
+    folder = str(tmp_path / "in")
+    rows(datetime(2023, 9, 10, 8, 15)).write.mode("append").parquet(folder)
+    stream = streams.movement_stream(spark, folder, max_files_per_trigger=1)
+    streams.late_counts_hourly(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    # four days late is counted; nine days behind the newest event is past the watermark
+    rows(datetime(2023, 9, 6, 8, 20), datetime(2023, 9, 1, 8, 30)).write.mode("append").parquet(folder)
+    stream = streams.movement_stream(spark, folder, max_files_per_trigger=1)
+    streams.late_counts_hourly(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = {r.window_start: r.reports for r in streams.latest_per_key(spark, str(tmp_path / "out"), ["window_start", "toc_id"]).collect()}
+    assert got == {datetime(2023, 9, 10, 8, 0): 1, datetime(2023, 9, 6, 8, 0): 1}
