@@ -114,3 +114,23 @@ def test_hourly_counts_accept_five_days_of_lateness(spark, tmp_path):
     streams.late_counts_hourly(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     got = {r.window_start: r.reports for r in streams.latest_per_key(spark, str(tmp_path / "out"), ["window_start", "toc_id"]).collect()}
     assert got == {datetime(2023, 9, 10, 8, 0): 1, datetime(2023, 9, 6, 8, 0): 1}
+
+
+def test_older_report_arriving_late_does_not_replace_newer(spark, tmp_path):
+    from datetime import datetime
+
+    from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+
+    def report(t, loc):
+        # a made-up report for the test
+        row = {c: None for c in MOVEMENT_COLUMNS}
+        row.update(actual_timestamp=t, train_id="T1", loc_stanox=loc, event_type="ARRIVAL", variation_status="ON TIME")
+        return spark.createDataFrame([tuple(row[c] for c in MOVEMENT_COLUMNS)], MOVEMENT_SCHEMA)
+
+    folder = str(tmp_path / "in")
+    report(datetime(2023, 9, 10, 9, 0), "00002").write.mode("append").parquet(folder)
+    streams.train_latest_status(streams.movement_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    report(datetime(2023, 9, 10, 8, 0), "00001").write.mode("append").parquet(folder)
+    streams.train_latest_status(streams.movement_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    rows = streams.latest_per_key(spark, str(tmp_path / "out"), ["train_id"]).collect()
+    assert [(r.train_id, r.loc_stanox, r.last_seen) for r in rows] == [("T1", "00002", datetime(2023, 9, 10, 9, 0))]
