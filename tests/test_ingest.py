@@ -155,3 +155,12 @@ def test_csv_load_binds_by_position_with_crlf_and_other_header_names(spark, scra
     assert row.event_type == "DEPARTURE" and row.platform == " 1" and row.timetable_variation == 4
     assert row.correction_ind is False and row.train_terminated is True
     assert row.actual_timestamp == datetime(2023, 9, 10, 7, 10, 0)
+
+
+def test_day_outside_the_data_is_empty_and_lands_nothing(spark, sf001, scratch_dir):
+    import os
+
+    movements = read_movements(spark, sf001)
+    audit = ingest.ingest_day(spark, movements, f"{scratch_dir}/lake", f"{scratch_dir}/t", date(2024, 1, 15)).collect()[0]
+    assert (audit.ds, audit.source_rows, audit.loaded_rows, audit.status) == (date(2024, 1, 15), 0, 0, "empty")
+    assert not os.path.exists(csv_lake.day_object_path(f"{scratch_dir}/lake", date(2024, 1, 15)))
