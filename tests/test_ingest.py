@@ -164,3 +164,14 @@ def test_day_outside_the_data_is_empty_and_lands_nothing(spark, sf001, scratch_d
     audit = ingest.ingest_day(spark, movements, f"{scratch_dir}/lake", f"{scratch_dir}/t", date(2024, 1, 15)).collect()[0]
     assert (audit.ds, audit.source_rows, audit.loaded_rows, audit.status) == (date(2024, 1, 15), 0, 0, "empty")
     assert not os.path.exists(csv_lake.day_object_path(f"{scratch_dir}/lake", date(2024, 1, 15)))
+
+
+def test_backfill_leaves_days_outside_the_range_alone(spark, sf001, scratch_dir):
+    target = f"{scratch_dir}/t"
+    movements = read_movements(spark, sf001)
+    outside = filter_event_day(movements, date(2023, 8, 20)).limit(4)
+    ingest.overwrite_day(spark, outside, target, date(2023, 8, 20)).collect()
+    ingest.backfill_range(spark, movements, target, date(2023, 9, 1), date(2023, 9, 30)).collect()
+    counts = {r.ds: r.rows for r in day_table.stored_day_counts(spark, target).collect()}
+    assert counts[date(2023, 8, 20)] == 4
+    assert all(date(2023, 9, 1) <= d <= date(2023, 9, 30) for d in counts if d != date(2023, 8, 20))
