@@ -241,6 +241,24 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     return named.unionByName(alone.select("doc_id", own.alias("class_id"), own.alias("copy_of"), F.lit(0).cast("long").alias("n_links")))
 
 
+def keep_one_per_class(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class, the document with the least doc_id.
+
+    Rows that repeat a doc_id are one document, of which one row stays. Rows
+    without a doc_id stay as they are.
+    """
+    classes = jaccard_join(docs, forest)
+    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    repeated = classes.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id")).checkpoint()
+    if repeated.isEmpty():
+        return kept
+    twice = kept["doc_id"] == F.col("repeated_id")
+    return kept.join(repeated, twice, "left_anti").unionByName(
+        kept.join(repeated, twice, "left_semi").dropDuplicates(["doc_id"])
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document of the corpus."""
     prepare_session(spark)
