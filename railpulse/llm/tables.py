@@ -14,3 +14,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     """The stored table ``name``, all of its columns or those given."""
     table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
     return table.select(*columns) if columns else table
+
+
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers so many rows at a time, for tables whose rows hold long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
