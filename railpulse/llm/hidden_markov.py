@@ -120,25 +120,28 @@ def expected_counts(model: Markov, seen: np.ndarray, first: np.ndarray) -> np.nd
     ``first`` tells which windows begin a document. The counts are those of start, moves and emits in a row.
     """
     k, classes = model.emits.shape
-    emits = np.vstack([model.emits.T, np.ones(k)])
-    forward, scale = np.empty((seen.shape[1], len(seen), k)), np.empty((seen.shape[1], len(seen), 1))
-    state = model.start[np.where(first, 0, 1)]
-    for t, column in enumerate(seen.T):
-        state = (state @ model.moves if t else state) * emits[column]
-        scale[t] = state.sum(axis=1, keepdims=True)
-        forward[t] = state = state / scale[t]
+    emits = np.hstack([model.emits, np.ones((k, 1))])
+    # States come first and windows second, so that every step works on contiguous rows.
+    columns = np.ascontiguousarray(seen.T)
+    forward, ahead = np.empty((len(columns), k, len(seen))), np.empty((len(columns), k, len(seen)))
+    state = model.start[np.where(first, 0, 1)].T
+    for t, column in enumerate(columns):
+        likely = np.take(emits, column, axis=1)
+        state = (model.moves.T @ state if t else state) * likely
+        scale = state.sum(axis=0)
+        forward[t] = state = state / scale
+        ahead[t] = likely / scale
     moves, emitted = np.zeros((k, k)), np.zeros((k, classes + 1))
-    backward = np.ones((len(seen), k))
-    for t in range(seen.shape[1] - 1, -1, -1):
+    backward = np.ones((k, len(seen)))
+    for t in range(len(columns) - 1, -1, -1):
         share = forward[t] * backward
         for s in range(k):
-            emitted[s] += np.bincount(seen[:, t], share[:, s], classes + 1)
+            emitted[s] += np.bincount(columns[t], share[s], classes + 1)
         if t:
-            ahead = emits[seen[:, t]] * backward / scale[t]
-            real = seen[:, t] < classes
-            moves += forward[t - 1][real].T @ ahead[real]
-            backward = ahead @ model.moves.T
-    start = np.stack([share[first].sum(axis=0), share[~first].sum(axis=0)])
+            coming = ahead[t] * backward
+            backward = model.moves @ coming
+            moves += forward[t - 1] @ (coming * (columns[t] < classes)).T
+    start = np.stack([share[:, first].sum(axis=1), share[:, ~first].sum(axis=1)])
     return np.concatenate([start.ravel(), (moves * model.moves).ravel(), emitted[:, :-1].ravel()])
 
 
@@ -170,8 +173,8 @@ def train_states(blocks: DataFrame, class_tokens: np.ndarray, shape: ModelShape)
             for batch in batches:
                 for row in batch.itertuples(index=False):
                     seen, first = _windows(row, shape)
-                    for at in range(0, len(seen), 4096):
-                        total += expected_counts(model, seen[at : at + 4096], first[at : at + 4096])
+                    for at in range(0, len(seen), 2048):
+                        total += expected_counts(model, seen[at : at + 2048], first[at : at + 2048])
             yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
 
         sums = blocks.select("held", "lengths", "codes", "classes").mapInPandas(count, "place int, value double")
