@@ -44,7 +44,7 @@ def join_fanout_report(movements: DataFrame, companies: DataFrame) -> DataFrame:
     paired = movements.select("toc_id").join(mult, on="toc_id", how="left")
     return paired.agg(
         F.count(F.lit(1)).alias("movement_rows"),
-        F.sum(F.coalesce(F.col("lookup_rows"), F.lit(1))).cast("long").alias("joined_rows"),
+        F.coalesce(F.sum(F.coalesce(F.col("lookup_rows"), F.lit(1))), F.lit(0)).cast("long").alias("joined_rows"),
         F.count_if(F.col("lookup_rows").isNull()).alias("unmatched_rows"),
     ).withColumn("extra_rows", F.col("joined_rows") - F.col("movement_rows"))
 

@@ -128,23 +128,23 @@ def _small_star(adj: DataFrame, small: bool = False) -> DataFrame:
     return spokes.union(own).where(F.col("u") != F.col("v"))
 
 
-def location_network_components(movements: DataFrame, max_rounds: int = 64) -> DataFrame:
+def location_network_components(movements: DataFrame) -> DataFrame:
     """Each location with its component's smallest code and the component's size.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its smallest node in
-    O(log^2 n) rounds, using only joins and min-aggregations.
+    O(log^2 n) rounds, using only joins and min-aggregations. Rounds go on until
+    nothing changes.
     """
     nodes = location_nodes(movements).checkpoint(eager=True)
     small = nodes.count() <= BROADCAST_MAX_NODES
     edges = location_edges(movements).select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
     adj = _both_ways(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    same = False
+    while not same:
         nxt = _both_ways(_small_star(_both_ways(_large_star(adj, small)), small)).checkpoint(eager=True)
         same = nxt.exceptAll(adj).union(adj.exceptAll(nxt)).isEmpty()
         adj = nxt
-        if same:
-            break
     root = adj.groupBy("u").agg(F.min("v").alias("m"))
     labelled = nodes.join(root, nodes["node"] == root["u"], "left").select(
         "node", F.least(F.coalesce("m", "node"), F.col("node")).alias("component")
@@ -169,7 +169,8 @@ def location_importance_rank(
     count N is at most ``broadcast_max_nodes``, the score vector is broadcast
     to the link table each round, so a round shuffles only the per-node sums.
     Each round is checkpointed, which cuts the lineage, and convergence is
-    checked every ``check_every`` rounds.
+    checked every ``check_every`` rounds. Scores that haven't converged after
+    ``max_rounds`` raise an error.
     """
     nodes = location_nodes(movements).checkpoint(eager=True)
     n = nodes.count()
@@ -211,4 +212,6 @@ def location_importance_rank(
             delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score")).alias("d")).first()["d"]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"location scores have not converged after {max_rounds} rounds")
     return scores.select(F.col("node").alias("stanox"), "score")

@@ -442,7 +442,12 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     affected = stored.join(days, stored["ds"].eqNullSafe(days["ds"]), "left_semi").select(*MOVEMENT_COLUMNS)
     current = day_table.with_day(dedup.apply_corrections(affected, already_distinct=True))
     # Cut the lineage to the files about to be replaced before writing over them.
-    day_table.overwrite_days(current.checkpoint(eager=True), target, allow_null=True)
+    current = current.checkpoint(eager=True)
+    day_table.overwrite_days(current, target, allow_null=True)
+    # A correction can move a day's only reports to another day.
+    filled = current.select(F.col("ds").alias("filled")).distinct()
+    emptied = days.join(filled, days["ds"].eqNullSafe(F.col("filled")), "left_anti").select("ds").collect()
+    day_table.clear_days(spark, target, [row["ds"] for row in emptied])
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
 
 
@@ -578,9 +583,11 @@ def quarantine_invalid_movements(spark: SparkSession, tables_dir: str) -> DataFr
     """Write clean staged rows and quarantined rows (with the rules they break); return the quarantine."""
     staged = _staged(spark, tables_dir)
     root = work_dir(spark, "quarantine_invalid_movements")
-    _, quarantine = ingest.screen_staged(spark, staged, f"{root}/screened")
-    schema = T.StructType(staged.schema.fields + [T.StructField("failed_checks", T.ArrayType(T.StringType()))])
-    return spark.read.schema(schema).parquet(quarantine)
+    ingest.screen_staged(spark, staged, f"{root}/screened")
+    added = [T.StructField("failed_checks", T.ArrayType(T.StringType())), T.StructField("outcome", T.StringType())]
+    # Clean data leaves no quarantine folder, so the parent folder is read.
+    screened = spark.read.schema(T.StructType(staged.schema.fields + added)).parquet(f"{root}/screened")
+    return screened.where("outcome = 'quarantine'").drop("outcome")
 
 
 def company_ppm_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,3 +111,17 @@ def test_pagerank_matches_power_iteration(spark, scale):
     assert set(got) == set(nodes)
     for name, i in index.items():
         assert abs(got[name] - s[i]) <= 0.001 * s[i]
+
+
+def test_long_chain_is_one_component(spark):
+    # made-up chain of 301 locations
+    pairs = [(f"{k:05d}", f"{k + 1:05d}") for k in range(300)]
+    df = spark.createDataFrame(pairs, "loc_stanox string, next_report_stanox string")
+    got = network.location_network_components(df).collect()
+    assert len(got) == 301 and {(r.component, r.component_size) for r in got} == {("00000", 301)}
+
+
+def test_unconverged_scores_raise(spark):
+    df = spark.createDataFrame([("1", "2"), ("2", "3"), ("3", "1"), ("3", "2")], "loc_stanox string, next_report_stanox string")
+    with pytest.raises(RuntimeError, match="not converged"):
+        network.location_importance_rank(df, max_rounds=5)
