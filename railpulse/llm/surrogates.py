@@ -17,6 +17,7 @@ null and has no entities. Repeated rows are treated alike. Other columns pass th
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +186,10 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
 
 
 def documents_without_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus with surrogates for personal data; the key is the environment's SURROGATE_KEY."""
+    """The corpus with surrogates for personal data.
+
+    The key is the environment's SURROGATE_KEY; without one, every run draws a key of its own.
+    """
     prepare_session(spark)
-    key = os.environ.get("SURROGATE_KEY", "railpulse")
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
     return replace_private(read_table(spark, tables_dir, "documents", "doc_id", "text"), key)
