@@ -28,7 +28,11 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove menu, boilerplate and noise lines; drop documents that the quality rules reject."""
-    judged = quality.judge_documents(docs).where("quality.kept")
+    # Spark pushes a plain filter below the measures and then takes them anew for every word; one on a
+    # running number stays where it is.
+    number = F.when(F.col("quality.kept"), F.monotonically_increasing_id())
+    judged = quality.judge_documents(docs).withColumn("quality", F.col("quality").withField("number", number))
+    judged = judged.where("quality.number IS NOT NULL")
     return _with_text(judged, F.col("quality.cleaned_text")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
