@@ -32,13 +32,15 @@ def to_local_time(ts, zone: str = LONDON) -> Column:
 
     In a UTC session (every job pins one) the instant is shifted by the zone's
     offset at that instant and read as UTC wall-clock time, which is exact and
-    about three times cheaper per row. In any other session the instant is read
-    as wall-clock time in the session zone and moved from that zone, so the
-    result still does not depend on the session zone.
+    about three times cheaper per row. In any other session the UTC wall-clock
+    time is counted from the epoch, so the result does not depend on the session
+    zone, not even in the hour that its clocks repeat.
     """
     if _session_is_utc():
         return F.from_utc_timestamp(_col(ts), zone).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def to_utc_wall(ts) -> Column:

@@ -311,6 +311,11 @@ DEFAULT_LANDED_START = date(2023, 8, 1)
 DEFAULT_LANDED_END = date(2023, 11, 8)
 
 
+def _table_dir(spark: SparkSession, job: str) -> str:
+    """The folder of the lasting movements table, ``railpulse.table_root``; if unset, a new one for this run."""
+    return param(spark, "table_root", "").rstrip("/") or work_dir(spark, job)
+
+
 def latest_load_status_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts and latest outcome per file in the load log."""
     prepare_session(spark)
@@ -340,7 +345,7 @@ def missing_landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_landed_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed CSV files into day partitions, rejecting whole files with a bad record."""
     prepare_session(spark)
-    root = work_dir(spark, "load_landed_files_strict")
+    root = _table_dir(spark, "load_landed_files_strict")
     return ingest.load_landed_strict(
         spark, read_landed_files(spark, tables_dir), f"{root}/movements", f"{root}/rejected_files"
     )
@@ -349,16 +354,17 @@ def load_landed_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good landed records to day partitions, bad ones to a quarantine table with their reason."""
     prepare_session(spark)
-    root = work_dir(spark, "quarantine_bad_csv_records")
+    root = _table_dir(spark, "quarantine_bad_csv_records")
     return ingest.quarantine_landed(spark, read_landed_files(spark, tables_dir), f"{root}/movements", f"{root}/quarantine")
 
 
 def resume_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload landed files whose latest attempt did not end well, logging the new attempts."""
     prepare_session(spark)
-    root = work_dir(spark, "resume_interrupted_loads")
+    root = _table_dir(spark, "resume_interrupted_loads")
     log_path = f"{root}/load_runs"
-    read_load_runs(spark, tables_dir).write.mode("overwrite").parquet(log_path)
+    # A lasting log keeps the attempts of earlier runs.
+    read_load_runs(spark, tables_dir).write.mode("ignore").parquet(log_path)
     return ingest.resume_loads(
         spark, read_landed_files(spark, tables_dir), log_path, f"{root}/movements", f"{root}/rejected_files"
     )
@@ -394,16 +400,16 @@ def export_day_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract, land, load and reconcile one UTC day into the day-partitioned table."""
     prepare_session(spark)
-    root = work_dir(spark, "ingest_day")
+    root = _table_dir(spark, "ingest_day")
     return ingest.ingest_day(
         spark, read_movements(spark, tables_dir), f"{root}/lake", f"{root}/movements", param(spark, "ds", DEFAULT_DS)
     )
 
 
 def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every day of a range into an empty day-partitioned table in one job."""
+    """Load every day of a range that the day-partitioned table lacks in one job."""
     prepare_session(spark)
-    root = work_dir(spark, "backfill_range")
+    root = _table_dir(spark, "backfill_range")
     return ingest.backfill_range(
         spark,
         read_movements(spark, tables_dir),
@@ -420,7 +426,7 @@ def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each distinct movement row once into a table partitioned by UTC day; return its rows."""
     prepare_session(spark)
-    target = f"{work_dir(spark, 'dedup_movements')}/movements"
+    target = f"{_table_dir(spark, 'dedup_movements')}/movements"
     distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
     day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
@@ -434,20 +440,21 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     is complete there, and the day filter prunes the other partitions.
     """
     prepare_session(spark)
-    target = f"{work_dir(spark, 'apply_corrections')}/movements"
+    target = f"{_table_dir(spark, 'apply_corrections')}/movements"
     distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
     day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
     stored = day_table.read_day_table(spark, target)
-    days = models.broadcast_if_small(dedup.corrected_days(stored.select(*MOVEMENT_COLUMNS)).checkpoint(eager=True))
-    affected = stored.join(days, stored["ds"].eqNullSafe(days["ds"]), "left_semi").select(*MOVEMENT_COLUMNS)
+    # Days are few, and as literals they prune partitions.
+    days = {row["ds"] for row in dedup.corrected_days(stored.select(*MOVEMENT_COLUMNS)).collect()}
+    in_days = F.col("ds").isin([day for day in days if day])
+    affected = stored.where(in_days | F.col("ds").isNull() if None in days else in_days).select(*MOVEMENT_COLUMNS)
     current = day_table.with_day(dedup.apply_corrections(affected, already_distinct=True))
     # Cut the lineage to the files about to be replaced before writing over them.
     current = current.checkpoint(eager=True)
     day_table.overwrite_days(current, target, allow_null=True)
     # A correction can move a day's only reports to another day.
-    filled = current.select(F.col("ds").alias("filled")).distinct()
-    emptied = days.join(filled, days["ds"].eqNullSafe(F.col("filled")), "left_anti").select("ds").collect()
-    day_table.clear_days(spark, target, [row["ds"] for row in emptied])
+    filled = {row["ds"] for row in current.select("ds").distinct().collect()}
+    day_table.clear_days(spark, target, list(days - filled))
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
 
 
@@ -471,15 +478,16 @@ def publish_model_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, tables_dir: str):
     prepare_session(spark)
-    return streams.movement_stream(spark, f"{tables_dir.rstrip('/')}/movements*.parquet")
+    # A stream takes a single file only through a pattern; this one matches no other name.
+    return streams.movement_stream(spark, f"{tables_dir.rstrip('/')}/[m]ovements.parquet")
 
 
 def stream_ingest_to_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream reports into UTC-day partitions exactly once; rows per stored day."""
     source = _stream(spark, tables_dir)
-    root = work_dir(spark, "stream_ingest_to_day_partitions")
-    streams.ingest_to_day_partitions(source, f"{root}/movements", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/movements").groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
+    root = _table_dir(spark, "stream_ingest_to_day_partitions")
+    streams.ingest_to_day_partitions(source, f"{root}/movements", f"{root}/stream_ingest_checkpoint")
+    return day_table.stored_day_counts(spark, f"{root}/movements")
 
 
 def stream_late_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,9 +115,14 @@ def _bad_boolean(c: str) -> Column:
     return v.isNotNull() & ~F.lower(v).isin("true", "false")
 
 
+def _instant(v: Column) -> Column:
+    """The instant a time field states; null for one that doesn't exist, such as 31 September."""
+    return F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
+
+
 def _bad_time(c: str) -> Column:
     v = F.col(f"f.{c}")
-    return v.isNotNull() & ~v.rlike(TIME_TEXT)
+    return v.isNotNull() & (~v.rlike(TIME_TEXT) | _instant(v).isNull())
 
 
 def _typed(c: str, dtype: T.DataType) -> Column:
@@ -128,7 +133,7 @@ def _typed(c: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return v.try_cast("long").alias(c)
     if isinstance(dtype, T.TimestampType):
-        return F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")).alias(c)
+        return _instant(v).alias(c)
     return v.alias(c)
 
 
@@ -145,7 +150,7 @@ def parse_records(landed: DataFrame) -> DataFrame:
     for c in time_cols:
         bad_time = bad_time | _bad_time(c)
     tv = F.col("f.timetable_variation")
-    bad_int = tv.isNotNull() & ~tv.rlike(INTEGER_TEXT)
+    bad_int = tv.isNotNull() & (~tv.rlike(INTEGER_TEXT) | tv.try_cast("long").isNull())
     typed = [_typed(f.name, f.dataType) for f in MOVEMENT_SCHEMA.fields]
     out = parsed.select("object_key", "ds", "record_no", "text", "__n", bad_bool.alias("__bb"), bad_int.alias("__bi"), bad_time.alias("__bt"), *typed)
     wrong_day = F.coalesce(utc_day("actual_timestamp") != F.col("ds"), F.lit(False))

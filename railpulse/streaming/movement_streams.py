@@ -64,10 +64,38 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame
 # --- the five streaming jobs ---------------------------------------------------------
 
 
+def append_once(target: str, staging: str):
+    """A foreachBatch function that adds each batch's files to the day partitions of ``target`` once.
+
+    A batch is first written whole under ``staging``, where its success marker
+    fixes which files it has. They are then moved into the table, so a replayed
+    batch only goes on with the files not moved yet. Both folders must be on
+    one file system.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{staging}/{batch_id}"
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        files = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(path(staged, "_SUCCESS")):
+            batch.write.mode("overwrite").partitionBy("ds").parquet(staged)
+        for day in files.globStatus(path(staged, "ds=*")):
+            folder = path(target, day.getPath().getName())
+            files.mkdirs(folder)
+            for part in files.listStatus(day.getPath()):
+                if not files.rename(part.getPath(), path(folder, part.getPath().getName())):
+                    raise OSError(f"could not move {part.getPath()} into {folder}")
+
+    return write
+
+
 def ingest_to_day_partitions(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append every row with an event time to the partition of its UTC day, exactly once."""
+    """Append every row with an event time to the partition of its UTC day, exactly once.
+
+    The table is the plain one that the batch loads write, so both can share it.
+    """
     rows = stream.where(F.col("actual_timestamp").isNotNull()).withColumn("ds", utc_day("actual_timestamp"))
-    _run(rows.writeStream.format("parquet").partitionBy("ds").option("path", target), checkpoint)
+    _run(rows.writeStream.foreachBatch(append_once(target, f"{checkpoint}/arrived")), checkpoint)
 
 
 def late_counts_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "5 days") -> None:
