@@ -5,11 +5,13 @@ hexadecimal runs. The battery then looks at every other unbroken string of the
 text that could be a key. It infers the string's encoding from its characters
 and tests whether they look drawn at random from that alphabet: chi-squared
 uniformity, the number of runs above and below the alphabet's middle, and the
-serial correlation of neighbours. Ordinary words fail uniformity, the more
-clearly the longer they are, so every string gets a p-value that depends on
-its length: the chance that ordinary text of this length looks as uniform. The
-Benjamini-Hochberg step over a document's strings then keeps the expected share
-of false finds under a limit, however many strings a document holds.
+serial correlation of neighbours. A string that passes is then held against a
+model of ordinary text: how often words, names and numbers use each letter and
+change between small letters, capitals, digits and signs. The ratio of its
+likelihoods under text and under random drawing bounds the chance that text looks
+as random, and it also counts how unlikely text is to stay inside a narrow alphabet.
+The Benjamini-Hochberg step over a document's strings keeps the expected share of
+false finds under a limit, however many strings a document holds.
 
 Each document is judged by itself, in Arrow batches, so the scan needs no
 shuffle. Nulls and odd rows: a null text is empty and has no secrets.
@@ -54,18 +56,52 @@ ALPHABETS = {
     "base64url": UPPER + LOWER + DIGITS + "-_",
 }
 
-#: Chance that two letters of ordinary text agree; random letters of an alphabet of n agree with 1/n.
-TEXT_COINCIDENCE = 0.065
+#: Letters a to z per thousand letters of text, as a mean of English, German, French and Spanish.
+LETTER_SHARES = (83, 16, 32, 44, 150, 14, 19, 29, 72, 4, 6, 46, 27, 79, 59, 22, 6, 66, 70, 71, 38, 14, 11, 3, 8, 7)
+#: What follows in the unbroken strings of text: chances of a small letter, a capital, a digit and a sign.
+TEXT_STEPS = {
+    "start": (0.5, 0.3, 0.15, 0.05),
+    "small": (0.88, 0.03, 0.03, 0.06),
+    "capital": (0.6, 0.3, 0.03, 0.07),
+    "capitals": (0.06, 0.84, 0.03, 0.07),
+    "digit": (0.05, 0.05, 0.8, 0.1),
+    "sign": (0.5, 0.25, 0.2, 0.05),
+}
 
 
 def _normal_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def _chi_squared_below(x: float, freedom: float, shift: float = 0.0) -> float:
-    """P(X <= x) of a (noncentral) chi-squared variable, by the cube-root normal approximation."""
-    mean, ratio = freedom + shift, (freedom + 2 * shift) / (freedom + shift) ** 2
-    return _normal_tail(-((x / mean) ** (1 / 3) - (1 - 2 / 9 * ratio)) / math.sqrt(2 / 9 * ratio))
+def _chi_squared_below(x: float, freedom: float) -> float:
+    """P(X <= x) of a chi-squared variable, by the cube-root normal approximation."""
+    return _normal_tail(-((x / freedom) ** (1 / 3) - (1 - 2 / 9 / freedom)) / math.sqrt(2 / 9 / freedom))
+
+
+def _text_model() -> dict[str, dict[str, tuple[float, str]]]:
+    """For every state of TEXT_STEPS and next character: the logarithm of its chance, and the state after it."""
+    letters = [share / sum(LETTER_SHARES) for share in LETTER_SHARES]
+    sorts = ((LOWER, letters, "small"), (UPPER, letters, "capital"), (DIGITS, [1 / 10] * 10, "digit"), ("+/-_", [1 / 4] * 4, "sign"))
+    model = {}
+    for state, steps in TEXT_STEPS.items():
+        model[state] = {
+            char: (math.log(step * share), "capitals" if after == "capital" and state in ("capital", "capitals") else after)
+            for step, (chars, shares, after) in zip(steps, sorts, strict=True)
+            for char, share in zip(chars, shares, strict=True)
+        }
+    return model
+
+
+TEXT_MODEL = _text_model()
+
+
+def _text_likelihood(body: str) -> float:
+    """Logarithm of the chance that ordinary text holds this string among all of its length."""
+    total, state = 0.0, "start"
+    for char in body:
+        chance, state = TEXT_MODEL[state][char]
+        total += chance
+    return total
 
 
 def encoding_of(string: str) -> str | None:
@@ -80,15 +116,14 @@ def encoding_of(string: str) -> str | None:
 def randomness(string: str) -> tuple[float, float, float, float]:
     """p-values of a string of known encoding: uniformity, runs, serial correlation, and text-likeness.
 
-    The first three are small for strings that are not random, the last one is
-    small for strings too uniform to be ordinary text.
+    The first three are small for strings that are not random. The last one, given as
+    its logarithm, is small for strings too random to be ordinary text.
     """
     letters = ALPHABETS[encoding_of(string)]
     body = string.rstrip("=")
     n, size = len(body), len(letters)
     squares = sum(c * c for c in Counter(body).values())
     uniformity = squares * size / n - n
-    text_shift = n * max(size * TEXT_COINCIDENCE - 1, 0.5)
     values = [letters.index(c) for c in body]
     high = [v >= size / 2 for v in values]
     runs = 1 + sum(a != b for a, b in zip(high, high[1:], strict=False))
@@ -101,7 +136,8 @@ def randomness(string: str) -> tuple[float, float, float, float]:
         1 - _chi_squared_below(uniformity, size - 1),
         2 * _normal_tail(abs(runs_z)),
         2 * _normal_tail(abs(serial_z)),
-        _chi_squared_below(max(uniformity, 0.0), size - 1, text_shift),
+        # Text reaches a likelihood ratio of r with a chance of at most 1/r; any of the encodings may have been drawn from.
+        min(0.0, _text_likelihood(body) + n * math.log(size) + math.log(len(ALPHABETS))),
     )
 
 
@@ -111,9 +147,9 @@ def random_strings(text: str, false_discoveries: float = 0.01, battery_level: fl
     for match in CANDIDATE.finditer(text):
         if encoding_of(match[0]):
             *battery, as_text = randomness(match[0])
-            tested.append((as_text if min(battery) >= battery_level else 1.0, *match.span()))
+            tested.append((as_text if min(battery) >= battery_level else 0.0, *match.span()))
     tested.sort()
-    passed = [k for k, (p, *_) in enumerate(tested, 1) if p <= false_discoveries * k / len(tested)]
+    passed = [k for k, (p, *_) in enumerate(tested, 1) if p <= math.log(false_discoveries * k / len(tested))]
     return [(start, end) for _, start, end in tested[: max(passed, default=0)]]
 
 

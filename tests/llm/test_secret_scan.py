@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import random
 
-from railpulse.llm.secret_scan import encoding_of, find_secrets, randomness, redact, scan_documents
+import pytest
+
+from railpulse.llm.secret_scan import ALPHABETS, encoding_of, find_secrets, randomness, redact, scan_documents
 
 
 def kinds(text):
@@ -46,6 +48,23 @@ def test_random_strings_are_found_and_words_are_not():
         assert kinds(clean) == [], clean
 
 
+@pytest.mark.parametrize(
+    ("encoding", "length"),
+    [("HEX", 20), ("HEX", 32), ("HEX", 40), ("base32", 20), ("base32", 32), ("base36", 25), ("BASE36", 25), ("base62", 24), ("base64url", 43)],
+)
+def test_random_strings_are_found_in_every_encoding_alone_and_in_long_texts(encoding, length):
+    rng = random.Random(7)
+    words = "InternationalBusinessMachines annual_report_of_the_company docs/guides/getting/started BUILD_NUMBER_OF_RELEASE_20".split()
+    for others in (0, 9, 99):
+        text, found = " ".join(rng.choice(words) for _ in range(others)), 0
+        for _ in range(100):
+            key = "".join(rng.choices(ALPHABETS[encoding], k=length))
+            spans = kinds(f"{text} {key}")
+            found += any(key in span for _, span in spans)
+            assert all(span in key for _, span in spans)
+        assert found >= 90, others
+
+
 def test_battery_sees_runs_and_serial_correlation():
     rising = "".join(sorted("0123456789abcdef" * 3))
     assert encoding_of(rising) == "hex"
