@@ -13,12 +13,18 @@ as random, and it also counts how unlikely text is to stay inside a narrow alpha
 The Benjamini-Hochberg step over a document's strings keeps the expected share of
 false finds under a limit, however many strings a document holds.
 
+A key often hangs together with text, as in ``NAME=key`` or a web address. Strings are
+cut at an equals sign that isn't padding, and besides the whole, their parts between
+slashes and between any signs are tested too. Of overlapping ones, the whole is kept
+unless the rest of it is clearly text.
+
 Each document is judged by itself, in Arrow batches, so the scan needs no
 shuffle. Nulls and odd rows: a null text is empty and has no secrets.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 import re
@@ -41,6 +47,8 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: What a candidate is cut into, each with its padding: values, parts of a path, and parts without signs.
+PIECES = tuple(re.compile(rf"[A-Za-z0-9{signs}]+(?:=+(?![A-Za-z0-9+_=-]))?") for signs in ("+/_-", "+_-", ""))
 
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
@@ -141,16 +149,34 @@ def randomness(string: str) -> tuple[float, float, float, float]:
     )
 
 
+def _pieces(text: str) -> dict[tuple[int, int], int]:
+    """(start, end) of every string that could be a key, with how finely it was cut out."""
+    found = {}
+    for match in CANDIDATE.finditer(text):
+        for cut, pattern in enumerate(PIECES):
+            for piece in pattern.finditer(text, *match.span()):
+                if len(piece[0]) >= 20:
+                    found.setdefault(piece.span(), cut)
+    return found
+
+
 def random_strings(text: str, false_discoveries: float = 0.01, battery_level: float = 0.001) -> list[tuple[int, int]]:
-    """(start, end) of the text's strings that pass as random."""
+    """(start, end) of the text's strings that pass as random; they don't overlap."""
     tested = []
-    for match in CANDIDATE.finditer(text):
-        if encoding_of(match[0]):
-            *battery, as_text = randomness(match[0])
-            tested.append((as_text if min(battery) >= battery_level else 0.0, *match.span()))
+    for (start, end), cut in _pieces(text).items():
+        if encoding_of(text[start:end]):
+            *battery, as_text = randomness(text[start:end])
+            tested.append((as_text if min(battery) >= battery_level else 0.0, start, end, cut))
     tested.sort()
     passed = [k for k, (p, *_) in enumerate(tested, 1) if p <= math.log(false_discoveries * k / len(tested))]
-    return [(start, end) for _, start, end in tested[: max(passed, default=0)]]
+    # A part replaces the whole only if the rest would pass as text at the same level.
+    best = sorted((p - cut * math.log(false_discoveries), start, end) for p, start, end, cut in tested[: max(passed, default=0)])
+    taken: list[tuple[int, int]] = []
+    for _, start, end in best:
+        at = bisect.bisect(taken, (start, end))
+        if (at == 0 or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0]):
+            taken.insert(at, (start, end))
+    return taken
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str]]:

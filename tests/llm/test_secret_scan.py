@@ -65,6 +65,27 @@ def test_random_strings_are_found_in_every_encoding_alone_and_in_long_texts(enco
         assert found >= 90, others
 
 
+def test_random_strings_are_found_inside_assignments_and_addresses():
+    rng = random.Random(9)
+    found = dict.fromkeys(
+        (
+            "STRIPE_KEY={}",
+            "https://example.org/files?sig={}&page=2",
+            "auth={}",
+            "https://example.org/reset-password/{}",
+            "https://example.org/some-long/download_page/of/the/company/{}/view-online",
+            "name+of-the+file/{}",
+        ),
+        0,
+    )
+    for _ in range(100):
+        for around in found:
+            key = base64.urlsafe_b64encode(rng.randbytes(32)).decode()
+            found[around] += kinds(around.format(key)) == [("random", key)]
+    assert min(found.values()) >= 90, found
+    assert kinds("NAME_OF_THE_LONG_SETTING=the_ordinary_value_of_the_setting") == []
+
+
 def test_battery_sees_runs_and_serial_correlation():
     rising = "".join(sorted("0123456789abcdef" * 3))
     assert encoding_of(rising) == "hex"
