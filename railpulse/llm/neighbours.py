@@ -9,11 +9,13 @@ Neighbouring cells lie together in blocks of a bounded size, and a crowded cell
 is spread over several blocks. Queries travel in chunks to the blocks that hold
 their cells, so a task compares one chunk with one block at a time. Of
 equal vectors, only those with the smallest vec_id can be among the nearest (ties
-go to them), so only so many enter the index.
+go to them), so only so many enter the index. Equal queries are searched for once,
+and each then takes the vectors found without itself.
 
 Nulls and odd rows: rows without a vec_id, and vectors that are null, zero, or hold
-null or non-finite components take no part. Exact repeats of a row count once. All
-other vectors must have equal lengths.
+null or non-finite components take no part. Exact repeats of a row count once. A
+vec_id with several vectors is searched for with each of them. All other vectors must
+have equal lengths.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from railpulse.config import prepare_session, work_dir
 from railpulse.llm.tables import read_table
 
-NEAREST_TYPES = "query_id long, vec_id long, score double"
+NEAREST_TYPES = "search long, vec_id long, score double"
 PACKED_TYPES = "part int, ids binary, vectors binary"
 
 
@@ -43,8 +45,8 @@ class IndexShape:
     #: A query reads cells until they hold this share of all vectors.
     probe_share: float = 0.6
     block_rows: int = 8192
-    #: So many neighbouring blocks' queries form one chunk.
-    chunk_blocks: int = 5
+    #: About so many queries of neighbouring cells form one chunk.
+    chunk_rows: int = 2048
 
 
 def fit_centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -95,17 +97,16 @@ def lay_out_blocks(sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.n
     return first, spread
 
 
-def rank_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+def rank_block(queries: np.ndarray, searches: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The k nearest vectors of a block for each query, by exact inner products."""
     rough, found = queries @ vectors.T, []
-    rough[query_ids[:, None] == ids[None, :]] = -np.inf
-    for query_id, query, scores in zip(query_ids, queries, rough, strict=True):
+    for search, query, scores in zip(searches, queries, rough, strict=True):
         least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
         near = np.flatnonzero((scores >= least - 1e-9 * (1 + abs(least))) if np.isfinite(least) else np.isfinite(scores))
         # Summed row by row, so that equal vectors have equal scores wherever they lie.
         exact = (vectors[near] * query).sum(axis=1)
         best = np.lexsort((ids[near], -exact))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
+        found.append(pd.DataFrame({"search": search, "vec_id": ids[near][best], "score": exact[best]}))
     return pd.concat(found)
 
 
@@ -151,19 +152,28 @@ def nearest_neighbours(vectors: DataFrame, is_query, root: str, k: int = 20, sha
     entries = usable.select("vec_id", "embedding").withColumn("copy", first_copies).where(F.col("copy") <= k + 1).drop("copy")
     entries.withColumn("cell", cell_of("embedding")).write.parquet(f"{root}/cells")
     entries = spark.read.parquet(f"{root}/cells")
-    sizes = np.zeros(len(left) * len(right), int)
-    for row in entries.groupBy("cell").count().collect():
-        sizes[row["cell"]] = row["count"]
-    first, spread = lay_out_blocks(sizes, shape.block_rows)
+    # Every different query vector once, under a number of its own.
+    searches = usable.where("is_query").select("embedding").distinct().withColumn("vec_id", F.monotonically_increasing_id())
+    searches.withColumn("cell", cell_of("embedding")).write.parquet(f"{root}/searches")
+    searches = spark.read.parquet(f"{root}/searches")
 
-    @F.pandas_udf("int")
-    def block_of(cell: pd.Series, salt: pd.Series) -> pd.Series:
-        return pd.Series(first[cell] + salt.to_numpy() % spread[cell])
+    def cell_sizes(rows: DataFrame) -> np.ndarray:
+        sizes = np.zeros(len(left) * len(right), int)
+        for row in rows.groupBy("cell").count().collect():
+            sizes[row["cell"]] = row["count"]
+        return sizes
+
+    def pack_cells(rows: DataFrame, first: np.ndarray, spread: np.ndarray) -> DataFrame:
+        @F.pandas_udf("int")
+        def part_of(cell: pd.Series, salt: pd.Series) -> pd.Series:
+            return pd.Series(first[cell] + salt.to_numpy() % spread[cell])
 
-    salt = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
-    blocks = _pack(entries.withColumn("part", block_of("cell", salt)))
-    chunk = F.floor(block_of(cell_of("embedding"), salt) / shape.chunk_blocks).cast("int")
-    chunks = _pack(usable.where("is_query").withColumn("part", chunk))
+        return _pack(rows.withColumn("part", part_of("cell", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)))))
+
+    sizes = cell_sizes(entries)
+    first, spread = lay_out_blocks(sizes, shape.block_rows)
+    blocks = pack_cells(entries, first, spread)
+    chunks = pack_cells(searches, *lay_out_blocks(cell_sizes(searches), shape.chunk_rows))
 
     def visit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,20 +186,25 @@ def nearest_neighbours(vectors: DataFrame, is_query, root: str, k: int = 20, sha
                     for block in {first[c] + s for c in cells for s in range(spread[c])}:
                         visits.setdefault(int(block), []).append(number)
                 for block, own in visits.items():
-                    yield pd.DataFrame({"part": [block], "query_ids": [ids[own].tobytes()], "queries": [queries[own].tobytes()]})
+                    yield pd.DataFrame({"part": [block], "searches": [ids[own].tobytes()], "queries": [queries[own].tobytes()]})
 
     def rank(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-                block, queries = (np.frombuffer(m).reshape(len(n), -1) for m, n in ((row.vectors, ids), (row.queries, query_ids)))
+                ids, numbers = np.frombuffer(row.ids, np.int64), np.frombuffer(row.searches, np.int64)
+                block, queries = (np.frombuffer(m).reshape(len(n), -1) for m, n in ((row.vectors, ids), (row.queries, numbers)))
                 for at in range(0, len(queries), 512):
-                    yield rank_block(queries[at : at + 512], query_ids[at : at + 512], block, ids, k)
+                    yield rank_block(queries[at : at + 512], numbers[at : at + 512], block, ids, k + 1)
 
-    visits = chunks.mapInPandas(visit, "part int, query_ids binary, queries binary")
+    visits = chunks.mapInPandas(visit, "part int, searches binary, queries binary")
     found = blocks.join(visits, "part").mapInPandas(rank, NEAREST_TYPES)
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    by_score = lambda key: F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "vec_id"))
+    nearest = found.withColumn("rank", by_score("search")).where(F.col("rank") <= k + 1)
+    nearest = nearest.groupBy("search").agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest"))
+    nearest = searches.select("embedding", F.col("vec_id").alias("search")).join(nearest, "search").drop("search")
+    asked = usable.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").join(nearest, "embedding")
+    others = asked.select("query_id", F.inline("nearest")).where("vec_id <> query_id")
+    return others.withColumn("rank", by_score("query_id")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

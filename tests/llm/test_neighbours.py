@@ -40,6 +40,20 @@ def test_copies_and_odd_vectors(spark, scratch_dir):
     assert nearest_neighbours(table.limit(0), F.lit(True), f"{scratch_dir}/b").collect() == []
 
 
+def test_equal_queries_are_searched_for_once(spark, scratch_dir):
+    rng = np.random.default_rng(4)
+    rows = [(k, [1.0, 2.0, 0.5, 1.0]) for k in range(2000)] + [(5000 + k, rng.normal(size=4).tolist()) for k in range(500)]
+    shape = IndexShape(block_rows=100, chunk_rows=50)
+    got = nearest_neighbours(spark.createDataFrame(rows, TYPES), F.lit(True), f"{scratch_dir}/a", k=3, shape=shape).collect()
+    assert len(got) == 3 * len(rows) and all(r.vec_id != r.query_id for r in got)
+    searches = spark.read.parquet(f"{scratch_dir}/a/searches")
+    assert searches.count() == 501
+    found = {}
+    for r in sorted(got, key=lambda r: r.rank):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert len({tuple(found[k]) for k in range(4, 2000)}) == 1
+
+
 def test_cells_come_by_summed_distance():
     rng = np.random.default_rng(2)
     left, right = rng.normal(size=6), rng.normal(size=5)
