@@ -5,6 +5,10 @@ names get replacements derived from a secret key, so that one person or number h
 surrogate everywhere, however it is formatted. Digits stay digits in their places,
 letters keep case and script, and names keep the gender of their title.
 
+A titled name is replaced word by word, the family name and the first names each by
+their own surrogate, so that a person is the same with and without title or first
+name. Names found with a title are also replaced where the same text has them without.
+
 Two entities must not share a surrogate. All different entities of the corpus are
 checked against each other, and those that collide draw again until every surrogate
 is unique. Only such entities are looked up by a join; all other replacements are
@@ -35,7 +39,10 @@ PHONE = (
 )
 MALE_TITLES = r"Mr\.?|Herr|Señor|Sr\.|Monsieur|Господин"
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Sra\.|Madame|Mme|Госпожа"
-PERSON = rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\w)"
+#: A word of a name, such as McDonald, O'Brien or Smith-Jones, and what may stand before it.
+NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
+BEFORE_NAME = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|al|el) )*"
+PERSON = rf"(?<![\p{{L}}\w])(?:{MALE_TITLES}|{FEMALE_TITLES})(?: {BEFORE_NAME}{NAME})+(?![\p{{L}}\w])"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, CARD, SOCIAL_SECURITY, PHONE, PERSON))
 
 #: First names by script and gender, and syllables that make up family names.
@@ -104,37 +111,77 @@ def _new_digits(entity: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), replaced), "")
 
 
-def _new_person(entity: Column, digest: Column, draw: Column) -> Column:
-    title = F.regexp_extract(entity, r"^(\S+) ", 1)
-    female, cyrillic = title.rlike(rf"^(?:{FEMALE_TITLES})$"), entity.rlike(r"\p{IsCyrillic}")
+def name_parts(person: Column, known: Column) -> Column:
+    """The words of a person's name, each after its role: family, given or plain, which stays.
+
+    Roles end in -f where the surrogate depends on a female title. A name without title has the roles of ``known`` parts.
+    """
+    words = F.split(person, " ")
+    titled, female = person.rlike(rf"^(?:{MALE_TITLES}|{FEMALE_TITLES}) "), person.rlike(rf"^(?:{FEMALE_TITLES}) ")
+
+    def part(word: Column, place: Column) -> Column:
+        family = F.when(female & word.rlike(r"\p{IsCyrillic}"), "family-f ").otherwise("family ")
+        role = F.when(place == F.size(words) - 1, family).when(female, "given-f ").otherwise("given ")
+        plain = (titled & (place == 0)) | word.rlike(r"^\p{Ll}")
+        same = F.get(F.filter(known, lambda x: F.substring_index(x, " ", -1) == word), F.lit(0))
+        return F.when(plain, F.concat(F.lit("plain "), word)).when(titled, F.concat(role, word)).otherwise(same)
+
+    return F.transform(words, part)
+
+
+def dissect(text: Column) -> Column:
+    """The text's ``pieces`` between entities, and the ``parts`` of every entity; only names have several."""
+    nobody = F.array().cast("array<string>")
+    titled = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda person: name_parts(person, nobody)))
+    known = F.array_sort(F.array_distinct(F.filter(titled, lambda part: ~part.rlike(r"^plain |\.$| .$"))))
+
+    def cut(known: Column) -> Column:
+        names = F.array_join(F.transform(known, lambda part: F.substring_index(part, " ", -1)), "|")
+        untitled = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\w])(?:"), names, F.lit(")(?: (?:"), names, F.lit(r"))*(?![\p{L}\w])"))
+        pattern = F.when(F.size(known) > 0, untitled).otherwise(ENTITY)
+        parts = lambda entity: F.when(kind_of(entity) == "person", name_parts(entity, known)).otherwise(F.array(entity))
+        found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), parts)
+        return F.struct(F.split(text, pattern, -1).alias("pieces"), found.alias("parts"))
+
+    # As an element of an array, the known names are looked for once.
+    return F.get(F.transform(F.array(known), cut), F.lit(0))
+
+
+def _new_name(part: Column, digest: Column, draw: Column) -> Column:
+    """The role and surrogate of one word of a name."""
+    role, word = F.substring_index(part, " ", 1), F.substring_index(part, " ", -1)
+    female, cyrillic = role.endswith("-f"), word.rlike(r"\p{IsCyrillic}")
     by_script = lambda make: F.when(cyrillic, make("cyrillic")).otherwise(make("latin"))
-    first = by_script(lambda s: F.when(female, _pick(NAMES[s, "female"], digest, 0)).otherwise(_pick(NAMES[s, "male"], digest, 0)))
-    family = by_script(lambda s: F.concat(*(_pick(SYLLABLES[s], digest, 5 * n) for n in (1, 2, 3))))
-    more = F.when(draw > 0, by_script(lambda s: F.concat(*(_pick(SYLLABLES[s], digest, 5 * n) for n in (4, 5, 6))))).otherwise("")
+    syllables = lambda *places: by_script(lambda s: F.concat(*(_pick(SYLLABLES[s], digest, 5 * n) for n in places)))
+    more = F.when(draw > 0, syllables(4, 5, 6)).otherwise("")
     ending = F.when(cyrillic & female, "ова").when(cyrillic, "ов").otherwise("")
-    family = F.initcap(F.concat(family, more, ending))
-    return F.concat_ws(" ", title, F.when(entity.rlike(r"^\S+ \S+ \S"), first), family)
+    family = F.initcap(F.concat(syllables(1, 2, 3), more, ending))
+    usual = by_script(lambda s: F.when(female, _pick(NAMES[s, "female"], digest, 0)).otherwise(_pick(NAMES[s, "male"], digest, 0)))
+    rare = F.initcap(F.concat(syllables(1, 2, 3), more, F.when(female, by_script(lambda s: F.lit("а" if s == "cyrillic" else "a"))).otherwise("")))
+    given = F.when(draw > 0, rare).otherwise(usual)
+    new = F.when(role.startswith("family"), family).when(word.endswith("."), F.concat(F.substring(given, 1, 1), F.lit("."))).otherwise(given)
+    return F.when(role == "plain", part).otherwise(F.concat_ws(" ", role, new))
 
 
 def surrogate_of(entity: Column, key: str, draw: Column) -> Column:
-    """The ``draw``-th replacement of an entity under a secret key."""
+    """The ``draw``-th replacement of an entity, or of a part of a name, under a secret key."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), identity_of(entity), draw.cast("string")), 256)
 
-    def build(digest: Column) -> Column:
-        kind = kind_of(entity)
+    def build(drawn: Column) -> Column:
+        kind, digest, draw = kind_of(entity), drawn["digest"], drawn["draw"]
         user, host = F.substring_index(entity, "@", 1), F.regexp_extract(entity, r"@([^.]+)", 1)
         more = F.when(draw > 0, F.substring(digest, 1, 12)).otherwise("")
         email = F.concat(_same_look(user, digest), more, F.lit("@"), _same_look(host, F.reverse(digest)), F.lit(".example"))
         octets = F.concat_ws(".", *((_byte(digest, F.lit(5 * n)) % 254 + 1).cast("string") for n in range(4)))
         return (
             F.when(kind == "email", email)
-            .when(kind == "person", _new_person(entity, digest, draw))
+            .when(kind == "person", _new_name(entity, digest, draw))
             .when(kind == "ip", octets)
             .otherwise(_new_digits(entity, digest))
         )
 
     # As an element of an array, the digest is computed once for all characters.
-    return F.get(F.transform(F.array(seed), build), F.lit(0))
+    return F.get(F.transform(F.array(F.struct(seed.alias("digest"), draw.alias("draw"))), build), F.lit(0))
 
 
 def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
@@ -147,7 +194,8 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     spelled = entities.groupBy(identity_of(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
     drawn = spelled.withColumn("draw", F.lit(0)).checkpoint()
     while True:
-        named = drawn.withColumn("own", identity_of(surrogate_of(F.col("entity"), key, F.col("draw"))))
+        surrogate = F.array(surrogate_of(F.col("entity"), key, F.col("draw")))
+        named = drawn.withColumn("own", F.get(F.transform(surrogate, identity_of), F.lit(0)))
         # The earliest draw keeps a surrogate, so that settled entities never change again.
         holders = named.groupBy("own").agg(F.min(F.struct("draw", "identity")).alias("holder"), F.count(F.lit(1)).alias("n"))
         shared = named.join(holders.where("n > 1"), "own").where("identity <> holder.identity").select("identity")
@@ -162,7 +210,8 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
 def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text column, and ``n_private``, the number of replaced entities."""
     text = F.col(f"`{text_col}`")
-    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    # Initials and titles are too few to be unique.
+    found = F.filter(F.flatten(dissect(text)["parts"]), lambda part: ~part.rlike(r"^plain |^given\S* .\.$"))
     redrawn = colliding_entities(docs.select(F.explode(found).alias("entity")).distinct(), key).checkpoint()
     names = [name for name in docs.columns if name != "n_private"]
     free = "_" * (1 + max(map(len, names)))
@@ -175,10 +224,11 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
         used = used.select(digest, identity_of(F.col("entity")).alias("identity")).distinct().join(redrawn, "identity")
         used = used.groupBy(digest).agg(F.map_from_entries(F.collect_list(F.struct("identity", "draw"))).alias(draws))
         ready = docs.withColumn(digest, F.sha2(text, 256)).join(used, digest, "left")
-    ready = ready.withColumn(entities, found)
-    pieces, held = F.split(text, ENTITY, -1), F.col(entities)
+    ready = ready.withColumn(entities, dissect(text))
+    pieces, held = F.col(entities)["pieces"], F.col(entities)["parts"]
     draw = lambda entity: F.coalesce(F.element_at(F.col(draws), identity_of(entity)), F.lit(0))
-    new = F.transform(held, lambda entity: surrogate_of(entity, key, draw(entity)))
+    shown = lambda new: F.regexp_replace(new, r"^(?:plain|family|given)(?:-f)? ", "")
+    new = F.transform(held, lambda parts: F.array_join(F.transform(parts, lambda part: shown(surrogate_of(part, key, draw(part)))), " "))
     joined = F.array_join(F.transform(F.arrays_zip(pieces.alias("piece"), new.alias("new")), lambda x: F.concat(x["piece"], F.coalesce(x["new"], F.lit("")))), "")
     replaced = F.when(F.size(held) > 0, joined).otherwise(text)
     others = [replaced.alias(name) if name == text_col else F.col(f"`{name}`") for name in names]

@@ -35,6 +35,23 @@ def test_surrogates_keep_their_look(documents):
     assert replaced(documents(rows), "other")[1] != got[1]
 
 
+def test_people_keep_one_surrogate_with_and_without_title_and_first_name(documents):
+    rows = [
+        (1, "Mr. John Smith, Mr Smith and Mr. Smith; John Smith, Smith's and John. Blacksmith."),
+        (2, "Mr John Paul Smith"),
+        (3, "Mrs Smith-Jones, Mr McDonald, Mr O'Brien, Mr J. Smith and Herr von Braun; McDonald"),
+        (4, "Smith without a title elsewhere"),
+    ] + [(10 + k, f"Mr {first} Smith") for k, first in enumerate("James Peter Frank Harry Louis Simon Roger Ralph Brian Kevin".split())]
+    got = {key: text for key, (text, _) in replaced(documents(rows)).items()}
+    john, smith = re.match(r"Mr\. (\w+) (\w+),", got[1]).groups()
+    assert got[1] == f"Mr. {john} {smith}, Mr {smith} and Mr. {smith}; {john} {smith}, {smith}'s and {john}. Blacksmith."
+    assert re.fullmatch(rf"Mr {john} \w+ {smith}", got[2])
+    other = re.fullmatch(rf"Mrs \w+, Mr (\w+), Mr \w+, Mr \w\. {smith} and Herr von \w+; (\w+)", got[3])
+    assert other and other[1] == other[2] and not re.search("Smith|Jones|Donald|Brien|Braun", got[3])
+    assert got[4] == rows[3][1]
+    assert len({got[key] for key in got if key >= 10} | {f"Mr {john} {smith}"}) == 11
+
+
 def test_collisions_draw_again(documents):
     # One-character users have few surrogates of their own look.
     rows = [(k, f"{user}@{host}.org and {user}@{host}.org") for k, (user, host) in enumerate((u, h) for u in "0123456789" for h in "abcdefgh")]
