@@ -1,12 +1,11 @@
-"""N-gram Jaccard join of documents over a MinHash LSH forest.
+"""N-gram Jaccard join of documents over bands of MinHash values.
 
 A document is the set of its five-word shingles (words lower-cased). Documents
 with equal sets are copies and are represented by their least doc_id. Every
-representative enters a forest of prefix tries: tree t holds its own run of
-MinHash values, and two sets that agree on a prefix of the run share a node.
-Shorter prefixes find more pairs; the prefix length is shortened from the full
-depth until the chance to meet a pair at the similarity threshold in some tree
-reaches the target recall. All pairs that share a node are then verified with
+representative has one run of MinHash values for each tree, and two sets that
+agree on a whole run share a node of that tree. Shorter runs find more pairs; all
+have the greatest length at which the chance to meet a pair at the similarity
+threshold in some tree reaches the target recall. All pairs that share a node are then verified with
 their exact shingle sets.
 
 Only narrow rows are shuffled for all documents. Shingle sets travel only for
