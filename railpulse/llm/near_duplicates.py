@@ -108,6 +108,11 @@ def _signer(forest: Forest):
     return sign
 
 
+def _block_of(rep: int, blocks: int) -> int:
+    """A set's block in a crowded node; hashed, as ids may come in steps."""
+    return xxhash.xxh64_intdigest(int(rep).to_bytes(8, "little", signed=True)) % blocks
+
+
 def _shingler(forest: Forest):
     """One row per block pair that a set belongs to, with its shingles."""
 
@@ -119,7 +124,7 @@ def _shingler(forest: Forest):
                 body = shingles(row.text, forest.ngram, hashes).tobytes()
                 nodes = np.asarray(row.nodes, np.int64).tobytes()
                 for place in row.places:
-                    own = row.rep % place["blocks"]
+                    own = _block_of(row.rep, place["blocks"])
                     for other in range(place["blocks"]):
                         pair = (min(own, other), max(own, other))
                         rows.append((place["node"], *pair, own, place["tree"], row.rep, row.copies, nodes, body))

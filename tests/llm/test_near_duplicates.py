@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from railpulse.llm.near_duplicates import Forest, jaccard_join
+import pandas as pd
+
+from railpulse.llm.near_duplicates import Forest, _shingler, jaccard_join
 
 
 def brute_force(texts):
@@ -67,3 +69,11 @@ def test_odd_rows(documents):
 def test_prefix_is_shortened_to_the_target_recall():
     assert Forest().prefix() == 5
     assert Forest(target_recall=0.9).prefix() > Forest().prefix()
+
+
+def test_ids_in_steps_fill_all_blocks_of_a_crowded_node():
+    places = [{"node": 1, "tree": 0, "blocks": 10}]
+    rows = pd.DataFrame([(1000 * k, 1, [1], places, "a text") for k in range(500)], columns=["rep", "copies", "nodes", "places", "text"])
+    placed = pd.concat(_shingler(Forest())([rows])).drop_duplicates("rep")
+    sizes = placed["own"].value_counts()
+    assert len(sizes) == 10 and sizes.max() < 100
