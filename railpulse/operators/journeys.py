@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.status import EARLY, LATE, ON_TIME, signed_variation
 from railpulse.functions.time import london_day
-from railpulse.operators.sequences import ORDER_KEYS, bucketed_rows, distinct_reports, with_neighbours, with_positions
+from railpulse.operators.dedup import APPLY_CORRECTIONS_SQL
+from railpulse.operators.network import resolve_train_renames
+from railpulse.operators.sequences import (
+    KEYS,
+    ORDER_KEYS,
+    PLAN_ORDER_KEYS,
+    bucketed_rows,
+    distinct_reports,
+    with_neighbours,
+    with_positions,
+)
 from railpulse.schema import MOVEMENT_COLUMNS
 
 
@@ -148,6 +158,74 @@ def train_journey_summary(movements: DataFrame) -> DataFrame:
     )
 
 
+def rename_merged_journeys(movements: DataFrame) -> DataFrame:
+    """One summary row per real train: all identities that lead to one final identity count as one train.
+
+    Reports are summed up per identity first, so a final identity that gathers
+    very many trains only combines their short summaries.
+    """
+    per_identity = train_journey_summary(movements)
+    renamed = resolve_train_renames(movements).where("hops > 0").select("train_id", "final_train_id")
+    final = F.coalesce("final_train_id", "train_id").alias("final_train_id")
+    return per_identity.join(renamed, "train_id", "left").groupBy(final).agg(
+        F.count(F.lit(1)).alias("identities"),
+        F.sum("reports").alias("reports"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("late_reports").alias("late_reports"),
+        F.max("max_late_minutes").alias("max_late_minutes"),
+        F.bool_or("terminated").alias("terminated"),
+    )
+
+
+def late_minutes_by_route_section(movements: DataFrame) -> DataFrame:
+    """Minutes of delay gained or lost between consecutive locations in planned order, per location pair.
+
+    A delay that a train only carries along adds nothing, so the sections that make trains late stand out.
+    """
+    rows = bucketed_rows(movements, PLAN_ORDER_KEYS).withColumn("delay", signed_variation())
+    paired = with_neighbours(rows, ["loc_stanox", "delay"], "prev", PLAN_ORDER_KEYS)
+    passages = paired.where("loc_stanox <> prev_loc_stanox").withColumn("change", F.col("delay") - F.col("prev_delay"))
+    return (
+        passages.where("change IS NOT NULL")
+        .groupBy(F.col("prev_loc_stanox").alias("from_stanox"), F.col("loc_stanox").alias("to_stanox"))
+        .agg(
+            F.count(F.lit(1)).alias("passages"),
+            F.sum("change").alias("total_change"),
+            (F.sum("change") / F.count(F.lit(1))).alias("mean_change"),
+        )
+    )
+
+
+# What a call is ordered by: reports that agree in all of it are at one location.
+CALL_ORDER_KEYS = PLAN_ORDER_KEYS[:3]
+
+
+def train_call_sheet(reports: DataFrame) -> DataFrame:
+    """One row per stop of every train, with planned and actual arrival and departure.
+
+    ``reports`` holds one current version of each report (see ``dedup.apply_corrections``). A call is an unbroken
+    series of a train's reports at one location, in planned order; a train that comes back calls again. Reports at one
+    planned time are combined before they are ordered, so ties can't split a call.
+    """
+    known = bucketed_rows(reports.where("loc_stanox IS NOT NULL"), CALL_ORDER_KEYS)
+    actual = "actual_timestamp"
+    points = known.repartition(*KEYS).groupBy(*KEYS, *CALL_ORDER_KEYS).agg(F.min(actual).alias("first"), F.max(actual).alias("last"))
+    placed = with_neighbours(points, ["loc_stanox"], "prev", CALL_ORDER_KEYS, already_distinct=True)
+    arrives = ~F.col("loc_stanox").eqNullSafe(F.col("prev_loc_stanox"))
+    numbered = with_positions(placed, arrives, CALL_ORDER_KEYS)
+    of_type = lambda event_type, column: F.when(F.col("event_type") == event_type, F.col(column))
+    return (
+        numbered.groupBy("train_id", F.col("__flag_pos").alias("call_no"), "loc_stanox")
+        .agg(
+            F.min(of_type("ARRIVAL", "planned_timestamp")).alias("planned_arrival"),
+            F.min(of_type("ARRIVAL", "first")).alias("actual_arrival"),
+            F.max(of_type("DEPARTURE", "planned_timestamp")).alias("planned_departure"),
+            F.max(of_type("DEPARTURE", "last")).alias("actual_departure"),
+        )
+    )
+
+
 def service_destination_punctuality(movements: DataFrame) -> DataFrame:
     """Per timetabled service, runs and runs whose destination report was LATE.
 
@@ -295,3 +373,28 @@ SELECT toc_id, CAST(timezone('Europe/London', actual_timestamp) AS DATE) AS day,
     OR (variation_status = 'LATE' AND timetable_variation < 5)) / count(*) AS ppm_share
 FROM r WHERE rn = 1 GROUP BY 1, 2
 """
+
+LATE_MINUTES_BY_ROUTE_SECTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM movements WHERE train_id IS NOT NULL AND planned_timestamp IS NOT NULL),
+v AS (SELECT *, CASE variation_status WHEN 'LATE' THEN timetable_variation WHEN 'EARLY' THEN -timetable_variation
+  WHEN 'ON TIME' THEN 0 END AS delay FROM d),
+p AS (SELECT loc_stanox AS to_stanox, delay, lag(loc_stanox) OVER w AS from_stanox, lag(delay) OVER w AS before FROM v
+  WINDOW w AS (PARTITION BY train_id ORDER BY planned_timestamp, event_type NULLS FIRST, loc_stanox NULLS FIRST,
+    timetable_variation NULLS FIRST, variation_status NULLS FIRST))
+SELECT from_stanox, to_stanox, count(*) AS passages, CAST(sum(delay - before) AS BIGINT) AS total_change,
+  sum(delay - before) / count(*) AS mean_change
+FROM p WHERE from_stanox <> to_stanox AND delay - before IS NOT NULL GROUP BY 1, 2
+"""
+
+TRAIN_CALL_SHEET_SQL = f"""
+WITH c AS ({APPLY_CORRECTIONS_SQL}),
+r AS (SELECT train_id, loc_stanox, event_type, planned_timestamp AS planned, min(actual_timestamp) AS first, max(actual_timestamp) AS last
+  FROM c WHERE train_id IS NOT NULL AND loc_stanox IS NOT NULL AND planned_timestamp IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, loc_stanox IS DISTINCT FROM lag(loc_stanox) OVER w AS arrives FROM r
+  WINDOW w AS (PARTITION BY train_id ORDER BY planned, event_type NULLS FIRST, loc_stanox)),
+n AS (SELECT *, sum(CAST(arrives AS BIGINT)) OVER (PARTITION BY train_id ORDER BY planned, event_type NULLS FIRST, loc_stanox) AS call_no FROM s)
+SELECT train_id, CAST(call_no AS BIGINT), loc_stanox,
+  min(planned) FILTER (WHERE event_type = 'ARRIVAL'), min(first) FILTER (WHERE event_type = 'ARRIVAL'),
+  max(planned) FILTER (WHERE event_type = 'DEPARTURE'), max(last) FILTER (WHERE event_type = 'DEPARTURE')
+FROM n GROUP BY train_id, call_no, loc_stanox
+"""

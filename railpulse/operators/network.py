@@ -48,9 +48,11 @@ def resolve_train_renames(movements: DataFrame) -> DataFrame:
     are then cut at that member, and a second doubling pass gives every
     identity its final identity and hop count.
     """
-    ids = movements.select(F.col("train_id").alias("node")).union(movements.select(F.col("current_train_id").alias("node")))
+    # Nodes and links both come from the distinct pairs, so the reports are read once.
+    pairs = movements.select("train_id", "current_train_id").distinct().checkpoint(eager=True)
+    ids = pairs.select(F.explode(F.array("train_id", "current_train_id")).alias("node"))
     nodes = ids.where(F.col("node").isNotNull()).distinct()
-    links = rename_links(movements)
+    links = rename_links(pairs)
     involved = links.select("node").union(links.select(F.col("nxt").alias("node"))).distinct()
     sub = involved.join(links, "node", "left").checkpoint(eager=True)
     n_sub = sub.count()
@@ -91,21 +93,19 @@ def resolve_train_renames(movements: DataFrame) -> DataFrame:
 # --- the location network --------------------------------------------------------------
 
 
-def location_edges(movements: DataFrame) -> DataFrame:
-    """(src, dst, weight): rows linking a location to the next reported one, both known and different."""
-    linked = movements.where(
-        F.col("loc_stanox").isNotNull()
-        & F.col("next_report_stanox").isNotNull()
-        & (F.col("loc_stanox") != F.col("next_report_stanox"))
-    )
-    return linked.groupBy(F.col("loc_stanox").alias("src"), F.col("next_report_stanox").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
+def location_pairs(movements: DataFrame) -> DataFrame:
+    """(src, dst, weight): reports per location and next reported location, nulls included; fixed, as nodes and edges both come from it."""
+    pairs = movements.groupBy(F.col("loc_stanox").alias("src"), F.col("next_report_stanox").alias("dst"))
+    return pairs.agg(F.count(F.lit(1)).alias("weight")).checkpoint(eager=True)
+
+
+def location_edges(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` that link a location to another one, both known."""
+    return pairs.where(F.col("src") != F.col("dst"))
 
 
-def location_nodes(movements: DataFrame) -> DataFrame:
-    ids = movements.select(F.col("loc_stanox").alias("node")).union(movements.select(F.col("next_report_stanox").alias("node")))
-    return ids.where(F.col("node").isNotNull()).distinct()
+def location_nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("src", "dst")).alias("node")).where(F.col("node").isNotNull()).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -136,9 +136,10 @@ def location_network_components(movements: DataFrame) -> DataFrame:
     O(log^2 n) rounds, using only joins and min-aggregations. Rounds go on until
     nothing changes.
     """
-    nodes = location_nodes(movements).checkpoint(eager=True)
+    pairs = location_pairs(movements)
+    nodes = location_nodes(pairs).checkpoint(eager=True)
     small = nodes.count() <= BROADCAST_MAX_NODES
-    edges = location_edges(movements).select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    edges = location_edges(pairs).select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
     adj = _both_ways(edges).checkpoint(eager=True)
     same = False
     while not same:
@@ -172,7 +173,8 @@ def location_importance_rank(
     checked every ``check_every`` rounds. Scores that haven't converged after
     ``max_rounds`` raise an error.
     """
-    nodes = location_nodes(movements).checkpoint(eager=True)
+    pairs = location_pairs(movements)
+    nodes = location_nodes(pairs).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("stanox"), F.lit(0.0).alias("score"))
@@ -181,7 +183,7 @@ def location_importance_rank(
     def maybe_broadcast(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    edges = location_edges(movements)
+    edges = location_edges(pairs)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     shares = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share")).checkpoint(eager=True)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))

@@ -10,7 +10,7 @@ Results are lazy DataFrames; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import approx, dedup, journeys, loads, lookup, ml, models, network, punctuality, quality, questions
-from railpulse.plans import ingest, views
+from railpulse.operators import approx, connections, dedup, journeys, loads, lookup, ml, models, network, punctuality, quality, questions
+from railpulse.plans import ingest, refresh, repair, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
-from railpulse.sources.tables import read_companies, read_landed_files, read_load_runs, read_movements
+from railpulse.sources.tables import read_companies, read_landed_files, read_load_runs, read_movements, table_path
 from railpulse.streaming import movement_streams as streams
 
 # Reporting date of the trailing-window questions (cutoff = as_of - 30 days).
@@ -296,6 +296,31 @@ def service_destination_punctuality(spark: SparkSession, tables_dir: str) -> Dat
     return journeys.service_destination_punctuality(_movements(spark, tables_dir))
 
 
+def rename_merged_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per real train, its changed identities merged."""
+    return journeys.rename_merged_journeys(_movements(spark, tables_dir))
+
+
+def late_minutes_by_route_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of delay gained or lost between consecutive locations."""
+    return journeys.late_minutes_by_route_section(_movements(spark, tables_dir))
+
+
+def train_call_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stop of every train with planned and actual times, corrections applied."""
+    return journeys.train_call_sheet(dedup.apply_corrections(_movements(spark, tables_dir)))
+
+
+def missed_connections_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often passengers changing trains miss their connection, per location, corrections applied."""
+    return connections.missed_connections_by_location(dedup.apply_corrections(_movements(spark, tables_dir)))
+
+
+def unreported_calls_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls that trains announced but never reported, per location."""
+    return connections.unreported_calls_by_location(_movements(spark, tables_dir))
+
+
 # --- repeats and corrections --------------------------------------------------------
 
 
@@ -312,7 +337,11 @@ DEFAULT_LANDED_END = date(2023, 11, 8)
 
 
 def _table_dir(spark: SparkSession, job: str) -> str:
-    """The folder of the lasting movements table, ``railpulse.table_root``; if unset, a new one for this run."""
+    """The folder of the lasting tables, ``railpulse.table_root``; if unset, a new one for this run.
+
+    Loaded days are kept in ``movements``, rows without repeats in ``distinct_movements``, corrected ones in
+    ``current_movements`` and streamed ones in ``streamed_movements``.
+    """
     return param(spark, "table_root", "").rstrip("/") or work_dir(spark, job)
 
 
@@ -420,54 +449,62 @@ def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DEFAULT_RESTORE_MOMENT = "2023-10-15T00:00:00+00:00"
+DEFAULT_REFRESH_DS = date(2023, 11, 8)
+
+
+def restore_table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the day-partitioned table as it stood at a moment, from landed files and the load log."""
+    prepare_session(spark)
+    root = work_dir(spark, "restore_table_as_of")
+    moment = datetime.fromisoformat(param(spark, "restore_moment", DEFAULT_RESTORE_MOMENT))
+    files, runs = read_landed_files(spark, tables_dir), read_load_runs(spark, tables_dir)
+    return repair.restore_table_as_of(spark, files, runs, moment, f"{root}/movements", f"{root}/quarantine")
+
+
+def daily_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, reconcile, check and publish the lasting table for one day, and answer the five questions."""
+    prepare_session(spark)
+    root = _table_dir(spark, "daily_warehouse_refresh")
+    movements, companies = read_movements(spark, tables_dir), read_companies(spark, tables_dir)
+    return refresh.daily_warehouse_refresh(spark, movements, companies, root, param(spark, "refresh_ds", DEFAULT_REFRESH_DS))
+
+
 # --- stored tables: repeats, corrections and views -----------------------------------------
 
 
 def dedup_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each distinct movement row once into a table partitioned by UTC day; return its rows."""
     prepare_session(spark)
-    target = f"{_table_dir(spark, 'dedup_movements')}/movements"
+    target = f"{_table_dir(spark, 'dedup_movements')}/distinct_movements"
     distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
     day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
 
 
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Let corrections replace what they correct in the stored deduplicated table; return its rows.
+    """Let corrections replace what they correct in the stored table of current reports; return its rows.
 
-    Only the UTC days holding a row of a corrected report are read and
-    rewritten: every row of such a report lies in those days, so each report
-    is complete there, and the day filter prunes the other partitions.
+    The first run writes the table. Later runs on a lasting table rewrite only the days whose current reports have changed.
     """
     prepare_session(spark)
-    target = f"{_table_dir(spark, 'apply_corrections')}/movements"
-    distinct = dedup.dedup_movements(read_movements(spark, tables_dir))
-    day_table.overwrite_days(day_table.with_day(distinct), target, allow_null=True)
-    stored = day_table.read_day_table(spark, target)
-    # Days are few, and as literals they prune partitions.
-    days = {row["ds"] for row in dedup.corrected_days(stored.select(*MOVEMENT_COLUMNS)).collect()}
-    in_days = F.col("ds").isin([day for day in days if day])
-    affected = stored.where(in_days | F.col("ds").isNull() if None in days else in_days).select(*MOVEMENT_COLUMNS)
-    current = day_table.with_day(dedup.apply_corrections(affected, already_distinct=True))
-    # Cut the lineage to the files about to be replaced before writing over them.
-    current = current.checkpoint(eager=True)
-    day_table.overwrite_days(current, target, allow_null=True)
-    # A correction can move a day's only reports to another day.
-    filled = {row["ds"] for row in current.select("ds").distinct().collect()}
-    day_table.clear_days(spark, target, list(days - filled))
+    target = f"{_table_dir(spark, 'apply_corrections')}/current_movements"
+    current = day_table.with_day(dedup.apply_corrections(read_movements(spark, tables_dir)))
+    if day_table.read_day_table(spark, target).isEmpty():
+        day_table.overwrite_days(current, target, allow_null=True)
+    else:
+        repair.resync_days(spark, current, target)
+        undated = current.where("ds IS NULL").checkpoint(eager=True)
+        day_table.clear_days(spark, target, [None])
+        day_table.overwrite_days(undated, target, allow_null=True)
     return day_table.read_day_table(spark, target).select(*MOVEMENT_COLUMNS)
 
 
 def publish_model_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the tables, publish the nine model views over them and count each view's rows."""
+    """Publish the nine model views over the stored tables and count each view's rows."""
     prepare_session(spark)
-    root = work_dir(spark, "publish_model_views")
-    movements_path, companies_path = f"{root}/movements", f"{root}/operating_companies"
-    day_table.overwrite_days(day_table.with_day(read_movements(spark, tables_dir)), movements_path, allow_null=True)
-    read_companies(spark, tables_dir).write.mode("overwrite").parquet(companies_path)
-    views.register_day_table(spark, "railpulse_movements", movements_path)
-    views.register_table(spark, "railpulse_operating_companies", companies_path)
-    views.publish_model_views(spark, "railpulse_movements", "railpulse_operating_companies", _as_of(spark))
+    movements, companies = (views.stored_files(table_path(tables_dir, name)) for name in ("movements", "operating_companies"))
+    views.publish_model_views(spark, movements, companies, _as_of(spark))
     return views.view_row_counts(spark)
 
 
@@ -486,8 +523,8 @@ def stream_ingest_to_day_partitions(spark: SparkSession, tables_dir: str) -> Dat
     """Stream reports into UTC-day partitions exactly once; rows per stored day."""
     source = _stream(spark, tables_dir)
     root = _table_dir(spark, "stream_ingest_to_day_partitions")
-    streams.ingest_to_day_partitions(source, f"{root}/movements", f"{root}/stream_ingest_checkpoint")
-    return day_table.stored_day_counts(spark, f"{root}/movements")
+    streams.ingest_to_day_partitions(source, f"{root}/streamed_movements", f"{root}/stream_ingest_checkpoint")
+    return day_table.stored_day_counts(spark, f"{root}/streamed_movements")
 
 
 def stream_late_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,7 +532,7 @@ def stream_late_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
     source = _stream(spark, tables_dir)
     root = work_dir(spark, "stream_late_counts_hourly")
     streams.late_counts_hourly(source, f"{root}/counts", f"{root}/checkpoint")
-    return streams.latest_per_key(spark, f"{root}/counts", ["window_start", "toc_id"])
+    return streams.current_rows(spark, f"{root}/counts")
 
 
 def stream_train_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,7 +540,7 @@ def stream_train_latest_status(spark: SparkSession, tables_dir: str) -> DataFram
     source = _stream(spark, tables_dir)
     root = work_dir(spark, "stream_train_latest_status")
     streams.train_latest_status(source, f"{root}/latest", f"{root}/checkpoint")
-    return streams.latest_per_key(spark, f"{root}/latest", ["train_id"])
+    return streams.current_rows(spark, f"{root}/latest")
 
 
 def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def line_counts(landed: DataFrame) -> DataFrame:
     return landed.select("object_key", F.when(F.length("body") == 0, 0).otherwise(n).cast("long").alias("lines"))
 
 
+def has_records(body: Column) -> Column:
+    """Whether anything follows the header record, which ends at the first line end outside quotes."""
+    return body.rlike(r'(?s)^(?:[^"\n]++|"[^"]*")*+\n.')
+
+
 # Lines per chunk of a body for the running quote count; bounds each window group.
 CHUNK_LINES = 50_000
 

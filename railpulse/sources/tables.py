@@ -7,7 +7,9 @@ columns a query does not use down to the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from railpulse.schema import LANDED_FILE_COLUMNS, LOAD_RUN_COLUMNS, MOVEMENT_COLUMNS
 
@@ -16,6 +18,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job keeps at ``path``; one not written yet has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw movement reports, 29 columns in source order."""
     return spark.read.parquet(table_path(tables_dir, "movements")).select(*MOVEMENT_COLUMNS)

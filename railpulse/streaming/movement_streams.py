@@ -6,8 +6,8 @@ checkpoint folder, and runs until it has caught up with the files present
 restarts from its checkpoint without losing or repeating rows.
 
 Sinks are idempotent per micro-batch: the file sink commits through its own
-log, and ``foreachBatch`` sinks overwrite a folder named by the batch id, so
-a batch replayed after a failure replaces its own output.
+log, and ``foreachBatch`` sinks replace partitions, so a batch replayed after a
+failure leaves the same rows. Running results are kept as tables with one current row per key.
 
 Large state (seen rows, per-train latest reports) lives in the RocksDB state
 store, which keeps it on local disk and checkpoints it incrementally.
@@ -15,15 +15,18 @@ store, which keeps it on local disk and checkpoints it incrementally.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.functions.status import LATE
 from railpulse.functions.time import utc_day
 from railpulse.operators import models
 from railpulse.operators.quality import ROW_CHECKS, stream_row_check_counts
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, MOVEMENT_SELECT_UTC
+from railpulse.sources.tables import read_written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,46 +48,43 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_writer(sink: str):
-    """A foreachBatch function writing each batch to ``<sink>/batch_id=<n>``, replacing a replayed batch."""
+def keep_current(table: str, keys: list[str], part: Column):
+    """A foreachBatch function that keeps ``table`` at one row per key: the latest that the stream has given.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    The table is partitioned by ``part``, which follows from the keys. A batch rewrites only the parts that it has
+    keys of, so a part should hold keys that change together. A batch replayed after a failure leaves the same rows.
+    """
 
-    return write
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("part", part).checkpoint(eager=True)
+        parts = [row["part"] for row in new.select("part").distinct().collect()]
+        if not parts:
+            return
+        stored = read_written(batch.sparkSession, table, new.schema).where(F.col("part").isin(parts))
+        changed = new.select(*[F.col(key).alias(f"new_{key}") for key in keys])
+        same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys])
+        current = stored.join(changed, same, "left_anti").unionByName(new)
+        # Fixed before the parts it was read from are replaced.
+        current = current.checkpoint(eager=True)
+        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
 
+    return merge
 
-def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """From update-mode batch outputs, the row of the latest batch for each key (the final value)."""
-    rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r", "batch_id")
 
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table that ``keep_current`` keeps."""
+    return spark.read.parquet(table).drop("part")
 
-# --- the five streaming jobs ---------------------------------------------------------
 
+# --- the five streaming jobs ---------------------------------------------------------
 
-def append_once(target: str, staging: str):
-    """A foreachBatch function that adds each batch's files to the day partitions of ``target`` once.
 
-    A batch is first written whole under ``staging``, where its success marker
-    fixes which files it has. They are then moved into the table, so a replayed
-    batch only goes on with the files not moved yet. Both folders must be on
-    one file system.
-    """
+def _write_batch(target: str):
+    """A foreachBatch function that writes each batch to its own partitions, which a replayed batch replaces."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{staging}/{batch_id}"
-        path = spark._jvm.org.apache.hadoop.fs.Path
-        files = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
-        if not files.exists(path(staged, "_SUCCESS")):
-            batch.write.mode("overwrite").partitionBy("ds").parquet(staged)
-        for day in files.globStatus(path(staged, "ds=*")):
-            folder = path(target, day.getPath().getName())
-            files.mkdirs(folder)
-            for part in files.listStatus(day.getPath()):
-                if not files.rename(part.getPath(), path(folder, part.getPath().getName())):
-                    raise OSError(f"could not move {part.getPath()} into {folder}")
+        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds", "batch_id").parquet(target)
 
     return write
 
@@ -92,25 +92,29 @@ def append_once(target: str, staging: str):
 def ingest_to_day_partitions(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Append every row with an event time to the partition of its UTC day, exactly once.
 
-    The table is the plain one that the batch loads write, so both can share it.
+    The table at ``target`` belongs to the stream: batch loads replace whole days and keep a table of their own.
     """
     rows = stream.where(F.col("actual_timestamp").isNotNull()).withColumn("ds", utc_day("actual_timestamp"))
-    _run(rows.writeStream.foreachBatch(append_once(target, f"{checkpoint}/arrived")), checkpoint)
+    _run(rows.writeStream.foreachBatch(_write_batch(target)), checkpoint)
+
 
+def late_counts_hourly(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Reports and LATE reports per company in one-hour event-time windows, however late a row arrives.
 
-def late_counts_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "5 days") -> None:
-    """Reports and LATE reports per company in one-hour event-time windows, accepting rows ``lateness`` late."""
+    No window is ever closed, so the state has one small row for every company and hour of the history.
+    """
+    _use_rocksdb(stream.sparkSession)
     counts = (
         stream.where(F.col("actual_timestamp").isNotNull())
-        .withWatermark("actual_timestamp", lateness)
         .groupBy(F.window("actual_timestamp", "1 hour").alias("w"), "toc_id")
         .agg(F.count(F.lit(1)).alias("reports"), F.count_if(F.col("variation_status") == LATE).alias("late_reports"))
         .select(F.col("w.start").alias("window_start"), "toc_id", "reports", "late_reports")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
+    day = F.date_format("window_start", "yyyy-MM-dd")
+    _run(counts.writeStream.outputMode("update").foreachBatch(keep_current(table, ["window_start", "toc_id"], day)), checkpoint)
 
 
-def train_latest_status(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def train_latest_status(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Per train, its latest report by event time; an older report arriving late never replaces it."""
     spark = stream.sparkSession
     _use_rocksdb(spark)
@@ -131,7 +135,9 @@ def train_latest_status(stream: DataFrame, sink: str, checkpoint: str) -> None:
             F.col("r.timetable_variation").alias("timetable_variation"),
         )
     )
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
+    # The last two characters are the day of month on which the run started.
+    started = F.concat(F.lit("day "), F.right("train_id", F.lit(2)))
+    _run(latest.writeStream.outputMode("update").foreachBatch(keep_current(table, ["train_id"], started)), checkpoint)
 
 
 def dedup_reports(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -140,21 +146,17 @@ def dedup_reports(stream: DataFrame, target: str, checkpoint: str) -> None:
     _run(stream.dropDuplicates(MOVEMENT_COLUMNS).writeStream.format("parquet").option("path", target), checkpoint)
 
 
-def quality_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def quality_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Running failures of the not-null and accepted-values checks on staged rows."""
     counts = stream_row_check_counts(models.staged_movements(stream))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
+    merge = keep_current(table, ["check_name", "column_name"], F.lit("all"))
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
-def quality_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+def quality_counts_result(spark: SparkSession, table: str) -> DataFrame:
     """The nine row checks with their final failure counts (0 for checks that never failed)."""
     checks = spark.createDataFrame([(c.check_name, c.column_name) for c in ROW_CHECKS], "check_name string, column_name string")
-    try:
-        final = latest_per_key(spark, sink, ["check_name", "column_name"])
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return checks.withColumn("failures", F.lit(0).cast("long"))
+    final = read_written(spark, table, T.StructType.fromDDL("check_name string, column_name string, failures long"))
     return checks.join(final, ["check_name", "column_name"], "left").select(
         "check_name", "column_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from railpulse.functions.time import to_local_time
 from railpulse.operators import approx
@@ -58,21 +60,37 @@ def test_daily_loads_fill_one_table(spark, table_root, sf001):
     assert stored == {d: ingest.filter_event_day(source, d).count() for d in (DAY, date(2023, 9, 11))}
 
 
-def test_a_stream_adds_to_a_loaded_table(spark, scratch_dir):
-    table = f"{scratch_dir}/movements"
-    ingest.write_day_table(reports(spark, 1, 2, train="loaded"), table)
-    reports(spark, 2, 3, train="streamed").write.parquet(f"{scratch_dir}/in")
-    streams.ingest_to_day_partitions(streams.movement_stream(spark, f"{scratch_dir}/in"), table, f"{scratch_dir}/progress")
-    assert trains(spark, table) == ["loaded", "loaded", "streamed", "streamed"]
-    ingest.overwrite_day(spark, reports(spark, 2, train="new"), table, date(2023, 9, 2)).collect()
-    assert trains(spark, table) == ["loaded", "new", "streamed"]
+def test_a_backfill_and_a_stream_of_one_source_keep_apart(spark, table_root, sf001):
+    jobs.backfill_range(spark, sf001).collect()
+    streamed = {r.ds: r.rows for r in jobs.stream_ingest_to_day_partitions(spark, sf001).collect()}
+    assert streamed == {r.ds: r.rows for r in day_table.stored_day_counts(spark, f"{table_root}/movements").collect()}
+    jobs.dedup_movements(spark, sf001)
+    total = sum(r.rows for r in day_table.stored_day_counts(spark, f"{table_root}/movements").collect())
+    assert total == sum(streamed.values())
 
 
 def test_a_replayed_batch_adds_nothing(spark, scratch_dir):
-    write = streams.append_once(f"{scratch_dir}/movements", f"{scratch_dir}/arrived")
+    write = streams._write_batch(f"{scratch_dir}/streamed")
     for number in (0, 0, 1):
         write(day_table.with_day(reports(spark, 1, train=f"batch {number}")), number)
-    assert trains(spark, f"{scratch_dir}/movements") == ["batch 0", "batch 1"]
+    assert trains(spark, f"{scratch_dir}/streamed") == ["batch 0", "batch 1"]
+
+
+def test_corrections_rewrite_only_changed_days(spark, table_root, scratch_dir):
+    source = f"{scratch_dir}/source"
+    first = reports(spark, 1, 2, 3)
+    first.write.parquet(f"{source}/movements.parquet")
+    assert jobs.apply_corrections(spark, source).count() == 3
+    table = f"{table_root}/current_movements"
+    before = {day: sorted(os.listdir(f"{table}/{day}")) for day in os.listdir(table) if day.startswith("ds=")}
+    # A correction moves the second day's report to the fourth.
+    correction = reports(spark, 4).withColumn("correction_ind", F.lit(True)).withColumn("planned_timestamp", F.lit(datetime(2023, 9, 2)))
+    corrected = first.withColumn("planned_timestamp", F.date_trunc("day", "actual_timestamp"))
+    corrected.where("day(actual_timestamp) = 2").unionByName(correction).write.mode("append").parquet(f"{source}/movements.parquet")
+    current = jobs.apply_corrections(spark, source)
+    assert sorted(r.actual_timestamp.day for r in current.collect()) == [1, 2, 3, 4]
+    after = {day: sorted(os.listdir(f"{table}/{day}")) for day in before}
+    assert after == before
 
 
 def test_impossible_dates_and_oversized_integers_are_bad(spark):

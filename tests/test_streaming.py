@@ -60,7 +60,7 @@ def test_stream_dedup_survives_restart(spark, landing):
 
 def test_stream_late_counts(spark, landing):
     out, movements = _run_twice(spark, landing, streams.late_counts_hourly, "late")
-    got = streams.latest_per_key(spark, out, ["window_start", "toc_id"])
+    got = streams.current_rows(spark, out)
     want = (
         movements.where("actual_timestamp is not null")
         .groupBy(F.date_trunc("hour", "actual_timestamp").alias("window_start"), "toc_id")
@@ -71,7 +71,7 @@ def test_stream_late_counts(spark, landing):
 
 def test_stream_latest_status(spark, landing):
     out, movements = _run_twice(spark, landing, streams.train_latest_status, "latest")
-    got = streams.latest_per_key(spark, out, ["train_id"])
+    got = streams.current_rows(spark, out)
     want = (
         movements.where("train_id is not null and actual_timestamp is not null")
         .groupBy("train_id")
@@ -90,7 +90,7 @@ def test_stream_quality_counts(spark, landing):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_hourly_counts_accept_five_days_of_lateness(spark, tmp_path):
+def test_hourly_counts_hold_every_late_row(spark, tmp_path):
     from datetime import datetime
 
     from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
@@ -108,12 +108,35 @@ def test_hourly_counts_accept_five_days_of_lateness(spark, tmp_path):
     rows(datetime(2023, 9, 10, 8, 15)).write.mode("append").parquet(folder)
     stream = streams.movement_stream(spark, folder, max_files_per_trigger=1)
     streams.late_counts_hourly(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    # four days late is counted; nine days behind the newest event is past the watermark
-    rows(datetime(2023, 9, 6, 8, 20), datetime(2023, 9, 1, 8, 30)).write.mode("append").parquet(folder)
+    # four and nine days behind the newest event, after a restart
+    rows(datetime(2023, 9, 6, 8, 20), datetime(2023, 9, 1, 8, 30), datetime(2023, 9, 10, 8, 59)).write.mode("append").parquet(folder)
     stream = streams.movement_stream(spark, folder, max_files_per_trigger=1)
     streams.late_counts_hourly(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    got = {r.window_start: r.reports for r in streams.latest_per_key(spark, str(tmp_path / "out"), ["window_start", "toc_id"]).collect()}
-    assert got == {datetime(2023, 9, 10, 8, 0): 1, datetime(2023, 9, 6, 8, 0): 1}
+    got = {r.window_start: r.reports for r in streams.current_rows(spark, str(tmp_path / "out")).collect()}
+    assert got == {datetime(2023, 9, 10, 8, 0): 2, datetime(2023, 9, 6, 8, 0): 1, datetime(2023, 9, 1, 8, 0): 1}
+
+
+def test_files_read_newest_first_give_the_same_counts(spark, landing, tmp_path):
+    _, staging, movements = landing
+    for part in (5, 3, 1, 4, 2, 0):
+        _land(spark, staging, str(tmp_path / "in"), [part])
+        streams.late_counts_hourly(streams.movement_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = streams.current_rows(spark, str(tmp_path / "out"))
+    timed = movements.where("actual_timestamp is not null")
+    assert got.agg(F.sum("reports")).first()[0] == timed.count()
+    assert got.count() == timed.select(F.date_trunc("hour", "actual_timestamp"), "toc_id").distinct().count()
+
+
+def test_a_batch_rewrites_only_its_own_parts(spark, tmp_path):
+    table = str(tmp_path / "current")
+    merge = streams.keep_current(table, ["k"], F.substring("k", 1, 1))
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v int")
+    merge(rows(("a1", 1), ("a2", 1), ("b1", 1)), 0)
+    untouched = sorted(os.listdir(f"{table}/part=b"))
+    for _ in range(2):  # the second time is a replay
+        merge(rows(("a2", 2), ("c1", 2)), 1)
+    assert sorted(os.listdir(f"{table}/part=b")) == untouched
+    assert sorted(map(tuple, streams.current_rows(spark, table).collect())) == [("a1", 1), ("a2", 2), ("b1", 1), ("c1", 2)]
 
 
 def test_older_report_arriving_late_does_not_replace_newer(spark, tmp_path):
@@ -132,5 +155,5 @@ def test_older_report_arriving_late_does_not_replace_newer(spark, tmp_path):
     streams.train_latest_status(streams.movement_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     report(datetime(2023, 9, 10, 8, 0), "00001").write.mode("append").parquet(folder)
     streams.train_latest_status(streams.movement_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    rows = streams.latest_per_key(spark, str(tmp_path / "out"), ["train_id"]).collect()
+    rows = streams.current_rows(spark, str(tmp_path / "out")).collect()
     assert [(r.train_id, r.loc_stanox, r.last_seen) for r in rows] == [("T1", "00002", datetime(2023, 9, 10, 9, 0))]

@@ -1,30 +1,36 @@
-"""Published views read the stored tables when queried, so a later load shows up after a refresh."""
+"""Published views answer from any session and read the stored files when queried."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from oracle import rows_of_spark
 from pyspark.sql import functions as F
 
-from railpulse.plans import ingest, views
+from railpulse.plans import ingest, jobs, views
 from railpulse.sources.extract import filter_event_day
 from railpulse.sources.tables import read_companies, read_movements
 
 
 def test_later_load_shows_up_without_republishing(spark, sf001, scratch_dir):
     movements = read_movements(spark, sf001)
-    table = f"{scratch_dir}/movements"
+    table, companies = f"{scratch_dir}/movements", f"{scratch_dir}/companies"
     before_day = movements.where(F.col("actual_timestamp") < F.lit("2023-10-01").cast("timestamp"))
     ingest.write_day_table(before_day, table)
-    read_companies(spark, sf001).write.parquet(f"{scratch_dir}/companies")
-    views.register_day_table(spark, "test_view_movements", table)
-    views.register_table(spark, "test_view_companies", f"{scratch_dir}/companies")
-    views.publish_model_views(spark, "test_view_movements", "test_view_companies", date(2023, 11, 8))
+    read_companies(spark, sf001).write.parquet(companies)
+    views.publish_model_views(spark, views.stored_files(table), views.stored_files(companies), date(2023, 11, 8))
     first = spark.table("staged_movements").count()
     assert first == before_day.count()
 
     new_day = filter_event_day(movements, date(2023, 10, 5))
     ingest.overwrite_day(spark, new_day, table, date(2023, 10, 5)).collect()
-    views.refresh_stored_table(spark, "test_view_movements")
     assert spark.table("staged_movements").count() == first + new_day.count()
     assert spark.table("wide_fact").count() >= first + new_day.count()
+
+
+def test_views_give_the_queries_rows_in_another_session(spark, sf001):
+    jobs.publish_model_views(spark, sf001)
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for name in views.VIEW_NAMES:
+        assert rows_of_spark(other.table(name)) == rows_of_spark(getattr(jobs, name)(spark, sf001)), name
