@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from railpulse.config import checkpoint_root, prepare_session
 from railpulse.llm.tables import read_table
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# Groups that repeat without limit are possessive: they never give back, so a very long match needs no deep stack.
+EMAIL = r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]++\.(?=[A-Za-z]{2}|[A-Za-z0-9-]++\.[A-Za-z0-9]))++[A-Za-z]{2,}"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 CARD = r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -40,9 +41,9 @@ PHONE = (
 MALE_TITLES = r"Mr\.?|Herr|Señor|Sr\.|Monsieur|Господин"
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Sra\.|Madame|Mme|Госпожа"
 #: A word of a name, such as McDonald, O'Brien or Smith-Jones, and what may stand before it.
-NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
-BEFORE_NAME = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|al|el) )*"
-PERSON = rf"(?<![\p{{L}}\w])(?:{MALE_TITLES}|{FEMALE_TITLES})(?: {BEFORE_NAME}{NAME})+(?![\p{{L}}\w])"
+NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]*)*+"
+BEFORE_NAME = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|al|el) ){0,9}"
+PERSON = rf"(?<![\p{{L}}\w])(?:{MALE_TITLES}|{FEMALE_TITLES})(?: {BEFORE_NAME}{NAME}(?![\p{{L}}\w]))++"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, CARD, SOCIAL_SECURITY, PHONE, PERSON))
 
 #: First names by script and gender, and syllables that make up family names.
@@ -129,22 +130,33 @@ def name_parts(person: Column, known: Column) -> Column:
     return F.transform(words, part)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once: it is the one element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def dissect(text: Column) -> Column:
     """The text's ``pieces`` between entities, and the ``parts`` of every entity; only names have several."""
     nobody = F.array().cast("array<string>")
-    titled = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda person: name_parts(person, nobody)))
-    known = F.array_sort(F.array_distinct(F.filter(titled, lambda part: ~part.rlike(r"^plain |\.$| .$"))))
+    nothing = F.struct(F.array(text).alias("pieces"), F.array(nobody).alias("parts"))
+    nothing = nothing.withField("parts", F.slice(nothing["parts"], 1, 0))
+
+    def names_in(entities: Column) -> Column:
+        people = F.filter(entities, lambda entity: kind_of(entity) == "person")
+        titled = F.flatten(F.transform(people, lambda person: name_parts(person, nobody)))
+        return F.array_sort(F.array_distinct(F.filter(titled, lambda part: ~part.rlike(r"^plain |\.$| .$"))))
 
-    def cut(known: Column) -> Column:
+    def cut(entities: Column, known: Column) -> Column:
         names = F.array_join(F.transform(known, lambda part: F.substring_index(part, " ", -1)), "|")
-        untitled = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\w])(?:"), names, F.lit(")(?: (?:"), names, F.lit(r"))*(?![\p{L}\w])"))
+        untitled = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\w])(?:"), names, F.lit(")(?: (?:"), names, F.lit(r"))*+(?![\p{L}\w])"))
         pattern = F.when(F.size(known) > 0, untitled).otherwise(ENTITY)
+        # Only texts with a titled name are searched again, for its mentions without a title.
+        mentions = F.when(F.size(known) > 0, F.regexp_extract_all(text, untitled, F.lit(0))).otherwise(entities)
         parts = lambda entity: F.when(kind_of(entity) == "person", name_parts(entity, known)).otherwise(F.array(entity))
-        found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), parts)
-        return F.struct(F.split(text, pattern, -1).alias("pieces"), found.alias("parts"))
+        return F.struct(F.split(text, pattern, -1).alias("pieces"), F.transform(mentions, parts).alias("parts"))
 
-    # As an element of an array, the known names are looked for once.
-    return F.get(F.transform(F.array(known), cut), F.lit(0))
+    found = lambda entities: F.when(F.size(entities) > 0, _bound(names_in(entities), lambda known: cut(entities, known))).otherwise(nothing)
+    return _bound(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), found)
 
 
 def _new_name(part: Column, digest: Column, draw: Column) -> Column:
@@ -180,8 +192,7 @@ def surrogate_of(entity: Column, key: str, draw: Column) -> Column:
             .otherwise(_new_digits(entity, digest))
         )
 
-    # As an element of an array, the digest is computed once for all characters.
-    return F.get(F.transform(F.array(F.struct(seed.alias("digest"), draw.alias("draw"))), build), F.lit(0))
+    return _bound(F.struct(seed.alias("digest"), draw.alias("draw")), build)
 
 
 def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
@@ -199,7 +210,7 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
         # The earliest draw keeps a surrogate, so that settled entities never change again.
         holders = named.groupBy("own").agg(F.min(F.struct("draw", "identity")).alias("holder"), F.count(F.lit(1)).alias("n"))
         shared = named.join(holders.where("n > 1"), "own").where("identity <> holder.identity").select("identity")
-        real = named.join(spelled.select(F.col("identity").alias("own")), "own", "left_semi").select("identity")
+        real = named.join(drawn.select(F.col("identity").alias("own")), "own", "left_semi").select("identity")
         again = shared.unionByName(real).distinct().withColumn("more", F.lit(1)).checkpoint()
         if again.isEmpty():
             return drawn.where("draw > 0").select("identity", "draw")
@@ -212,16 +223,17 @@ def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     text = F.col(f"`{text_col}`")
     # Initials and titles are too few to be unique.
     found = F.filter(F.flatten(dissect(text)["parts"]), lambda part: ~part.rlike(r"^plain |^given\S* .\.$"))
-    redrawn = colliding_entities(docs.select(F.explode(found).alias("entity")).distinct(), key).checkpoint()
+    checkpoint_root(docs.sparkSession)
+    # The entities of every text, by the digest of the text; copies of a text share them.
+    held = docs.select(F.sha2(text, 256).alias("of_text"), F.explode(found).alias("entity")).distinct().checkpoint()
+    redrawn = colliding_entities(held.select("entity").distinct(), key).checkpoint()
     names = [name for name in docs.columns if name != "n_private"]
     free = "_" * (1 + max(map(len, names)))
     draws, digest, entities = free + "draws", free + "digest", free + "entities"
     if redrawn.isEmpty():
         ready = docs.withColumn(draws, F.lit(None).cast("map<string,int>"))
     else:
-        # The draws of a text's own entities, by the digest of the text; copies of a text share them.
-        used = docs.select(F.sha2(text, 256).alias(digest), F.explode(found).alias("entity"))
-        used = used.select(digest, identity_of(F.col("entity")).alias("identity")).distinct().join(redrawn, "identity")
+        used = held.select(F.col("of_text").alias(digest), identity_of(F.col("entity")).alias("identity")).distinct().join(redrawn, "identity")
         used = used.groupBy(digest).agg(F.map_from_entries(F.collect_list(F.struct("identity", "draw"))).alias(draws))
         ready = docs.withColumn(digest, F.sha2(text, 256)).join(used, digest, "left")
     ready = ready.withColumn(entities, dissect(text))

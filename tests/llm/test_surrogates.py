@@ -64,3 +64,12 @@ def test_extra_columns_and_no_rows(documents):
     row = surrogates.replace_private(docs, "k").first()
     assert (row.entity, row.draw, row.n_private) == (1, 2, 1)
     assert surrogates.replace_private(docs.limit(0), "k").collect() == []
+
+
+def test_very_long_texts(documents):
+    host = ".".join(["part"] * 20_000)
+    rows = [(1, "Mr " + "Smith " * 3000 + "left."), (2, f"Write to a.lee@{host}.org."), (3, "x" * 200_000), (4, "a.lee@mail.example.org, b@4you.example.org."), (5, "Mr J. went on; Mr John Smith2")]
+    got = replaced(documents(rows))
+    assert [got[key][1] for key in range(1, 6)] == [1, 1, 0, 2, 2]
+    assert "Smith" not in got[1][0] and got[1][0].endswith(" left.") and "part" not in got[2][0]
+    assert got[3][0] == rows[2][1] and "lee" not in got[4][0] and "4you" not in got[4][0]
