@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import approx, connections, dedup, journeys, loads, lookup, ml, models, network, punctuality, quality, questions
+from railpulse.operators import approx, connections, dedup, fleet, journeys, loads, lookup, ml, models, network, profile, punctuality, quality, questions
 from railpulse.plans import ingest, refresh, repair, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
@@ -316,6 +316,18 @@ def missed_connections_by_location(spark: SparkSession, tables_dir: str) -> Data
     return connections.missed_connections_by_location(dedup.apply_corrections(_movements(spark, tables_dir)))
 
 
+def peak_trains_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trains each company had under way at one moment of each London day, and when."""
+    return fleet.peak_trains_running(dedup.apply_corrections(_movements(spark, tables_dir)))
+
+
+def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, gaps, distinct values and most frequent value of every column of both warehouse tables."""
+    movements, companies = _movements(spark, tables_dir), read_companies(spark, tables_dir)
+    described = profile.describe_columns(movements, "movements")
+    return described.unionByName(profile.describe_columns(companies, "operating_companies"))
+
+
 def unreported_calls_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls that trains announced but never reported, per location."""
     return connections.unreported_calls_by_location(_movements(spark, tables_dir))
