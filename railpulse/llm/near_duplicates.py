@@ -248,19 +248,18 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each class, the document with the least doc_id.
 
-    Rows that repeat a doc_id are one document, of which one row stays. Rows
-    without a doc_id stay as they are.
+    Rows that repeat a doc_id with the same text are one document, of which one row stays. If a
+    doc_id has several texts, they go only if each is a near-duplicate. Rows without a doc_id stay as they are.
     """
-    classes = jaccard_join(docs, forest)
-    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    repeated = classes.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id")).checkpoint()
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    stays = F.max(F.col("doc_id") == F.col("class_id")).alias("stays")
+    judged = jaccard_join(docs, forest).groupBy("doc_id").agg(stays, F.count(F.lit(1)).alias("n")).checkpoint()
+    kept = docs.join(judged.where("NOT stays").select("doc_id"), "doc_id", "left_anti").select(*columns)
+    repeated = judged.where("stays AND n > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    twice = kept["doc_id"] == F.col("repeated_id")
-    return kept.join(repeated, twice, "left_anti").unionByName(
-        kept.join(repeated, twice, "left_semi").dropDuplicates(["doc_id"])
-    )
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*columns)
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pandas as pd
 
-from railpulse.llm.near_duplicates import Forest, _shingler, jaccard_join
+from railpulse.llm.near_duplicates import Forest, _shingler, jaccard_join, keep_one_per_class
 
 
 def brute_force(texts):
@@ -77,3 +77,10 @@ def test_ids_in_steps_fill_all_blocks_of_a_crowded_node():
     placed = pd.concat(_shingler(Forest())([rows])).drop_duplicates("rep")
     sizes = placed["own"].value_counts()
     assert len(sizes) == 10 and sizes.max() < 100
+
+
+def test_no_text_is_lost_with_its_copy(documents):
+    texts = ["one two three four five", "six seven eight nine ten"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (None, texts[0])]
+    kept = keep_one_per_class(documents(rows))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, texts[0]), (1, texts[0]), (1, texts[1])]
