@@ -3,7 +3,8 @@
 A text is split by the tokenizer's pattern. The pieces a task hasn't met lately
 become rows of (word, position, token), one per byte, which join the merge table;
 each step of the recursion merges every word's leftmost pair of the least rank,
-until no pair is left to merge. Decoding joins the tokens with the vocabulary and
+until no pair is left to merge. That takes as many steps as a word has merges, so the few
+very long pieces keep their pairs in a heap instead. Decoding joins the tokens with the vocabulary and
 aggregates their bytes in order.
 
 Every task encodes its own documents, so there is no shuffle. Memory holds one
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import os
 from collections.abc import Iterable, Iterator
 
@@ -65,6 +67,8 @@ class BytePairs:
     """The encoder of one rank file, with the words it has met lately."""
 
     LIMIT = 500_000
+    #: Longest piece, in bytes, that is encoded by the recursive query.
+    LONGEST = 200
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -73,6 +77,7 @@ class BytePairs:
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, tuple[bytes, bytes]] = {}
         pairs = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
+        self.pairs = {(first, second): merged for first, second, merged in pairs}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = pd.DataFrame(pairs, columns=["first", "second", "merged"], dtype="int32")
         vocabulary = pd.DataFrame({"id": list(ranks.values()), "bytes": list(ranks)}).astype({"id": "int32"})
@@ -80,6 +85,32 @@ class BytePairs:
             self.db.register("given", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
 
+    def merge_long(self, raw: bytes) -> list[int]:
+        """The ids of a long piece: the leftmost pair of the least rank merges, until none is left."""
+        ids = self.of_byte[np.frombuffer(raw, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(place: int) -> None:
+            if place >= 0 and after[place] < len(ids):
+                pair = ids[place], ids[after[place]]
+                if pair in self.pairs:
+                    heapq.heappush(heap, (self.pairs[pair], place, *pair))
+
+        for place in range(len(ids)):
+            offer(place)
+        while heap:
+            merged, place, *pair = heapq.heappop(heap)
+            gone = after[place]
+            if gone == len(ids) or [ids[place], ids[gone]] != pair:
+                continue
+            ids[place], ids[gone], after[place] = merged, -1, after[gone]
+            if after[place] < len(ids):
+                before[after[place]] = place
+            offer(before[place])
+            offer(place)
+        return [token for token in ids if token >= 0]
+
     def decode(self, tokens: pd.DataFrame) -> list[bytes]:
         """The bytes of every word of ``tokens`` (word, place, id), in the order of word."""
         self.db.register("tokens", tokens)
@@ -88,11 +119,16 @@ class BytePairs:
     def learn(self, words: list[str]) -> None:
         """Encode words and decode them again."""
         raw = [word.encode("utf-8", "replace") for word in words]
+        long = {k: self.merge_long(b) for k, b in enumerate(raw) if len(b) > self.LONGEST}
+        raw = [b"" if k in long else b for k, b in enumerate(raw)]
         lengths = np.array([len(b) for b in raw])
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         table = {"word": np.repeat(np.arange(len(raw)), lengths), "place": place, "id": self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]}
         self.db.register("bytes_of_words", pd.DataFrame(table).astype("int32"))
         tokens = self.db.execute(ENCODE_SQL).df()
+        if long:
+            merged = [pd.DataFrame({"word": k, "place": range(len(found)), "id": found}) for k, found in long.items()]
+            tokens = pd.concat([tokens, *merged]).sort_values(["word", "place"]).astype("int32")
         ids = tokens["id"].to_numpy().astype("<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(tokens["word"], minlength=len(raw)))
         start = 0

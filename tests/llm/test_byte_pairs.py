@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 
 import numpy as np
 import pytest
@@ -41,3 +42,11 @@ def test_digests(documents):
     row = byte_pairs.digest_documents(documents([(1, None)]), PATH).first()
     empty = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
     assert tuple(row) == (1, 0, empty, empty)
+
+
+def test_very_long_pieces(encoding):
+    draw = random.Random(8)
+    pairs = byte_pairs.BytePairs(PATH)
+    for text in ("a" * 100_000, "".join(draw.choices("etaoinshr", k=100_000)), "".join(draw.choices("的一是不了人我在有他", k=30_000)), "=" * 5000 + "ab"):
+        ((ids, decoded),) = pairs.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text) and decoded.decode() == text
