@@ -32,12 +32,12 @@ STACKED_MARKS = r"(?:[!?]{2,}|[#*$%&]{2,})(?=\s|$)"
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|"
     r"(?:accept|use[sd]?) cookies|enable javascript|javascript is disabled|lorem ipsum|"
-    r"skip to (?:main )?content|sign in|log in|subscribe to our newsletter|share on (?:facebook|twitter)|"
+    r"skip to (?:main )?content|sign in\b|log in\b|subscribe to our newsletter|share on (?:facebook|twitter)|"
     r"powered by \w+|copyright (?:\(c\)|©|\d{4}))"
 )
 
-#: A boilerplate phrase condemns lines of up to this many words; prose may mention one.
-BOILERPLATE_WORDS = 25
+#: Entries of a menu that stand on a line of their own.
+MENU_ENTRY = r"(?i)^\s*(?:home|about(?: us)?|contact(?: us)?|site ?map|faq|my account|back to top|main menu|next page|previous page)\s*$"
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,8 @@ class LineRules:
     max_separator_percent: int = 20
     #: Words per 100 with stacked marks ("de%%%", "WAS!!") above which punctuation is noise.
     max_marked_percent: int = 30
+    #: Boilerplate phrases condemn a line if they make up at least this share of its words; prose may mention one.
+    min_boilerplate_percent: int = 50
     #: A document that loses more than this share of its word characters is rejected.
     max_lost_percent: int = 50
 
@@ -90,8 +92,9 @@ def line_fails(line: Column, rules: LineRules) -> Column:
     punctuation = (
         line.rlike("[!?#*$%&]{2}") & (marked >= 2) & (marked * 100 > n_words * rules.max_marked_percent)
     )
-    boilerplate = line.rlike(BOILERPLATE) & (n_words <= BOILERPLATE_WORDS)
-    return navigation | punctuation | boilerplate
+    others = F.regexp_count(F.regexp_replace(line, BOILERPLATE, ""), F.lit(r"[^\x20\x09-\x0D]*\w[^\x20\x09-\x0D]*"))
+    boilerplate = line.rlike(BOILERPLATE) & ((n_words - others) * 100 >= n_words * rules.min_boilerplate_percent)
+    return navigation | punctuation | boilerplate | ((F.char_length(line) < 40) & line.rlike(MENU_ENTRY))
 
 
 def judge_documents(docs: DataFrame, text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:

@@ -70,6 +70,13 @@ def test_failing_lines_go_and_documents_losing_too_much_are_rejected(documents):
     assert not got[5].kept and got[5].base_failed
 
 
+def test_lines_that_mention_a_phrase_stay(documents):
+    prose = ["She had to sign in at the front desk before the meeting started.", "At home, the privacy policy was read by all of us.", "Home is where we were."]
+    frame = ["Sign in", "© 2023 All rights reserved.", "Home", " About us ", "We use cookies. Accept cookies!", "Privacy Policy - Terms of Use"]
+    lines = [PROSE, *prose, *frame]
+    assert judged(documents([(1, "\n".join(lines))]))[1].cleaned_text == "\n".join([PROSE, *prose])
+
+
 def test_clashing_columns_empty_table_and_repeated_rows(documents):
     rows = documents([(1, PROSE), (1, PROSE), (None, PROSE)])
     crowded = rows.select("*", *(F.lit(0).alias(c) for c in ("quality", "words", "_text", "hash", "a.b")))
