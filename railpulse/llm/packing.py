@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,11 @@ CAPACITY = 2048
 NUMBERED_ROWS = 50_000
 
 
+#: The tokenizer writes bytes as letters: those that print in Latin-1 as they are, the others from U+0100 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(HIDDEN_BYTES)}
+
+
 class ChunkIds(dict):
     """Token ids of the chunks between spaces, as bytes, remembered for the chunks seen lately.
 
@@ -51,14 +57,16 @@ class ChunkIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
         if len(chunk) > 1 and chunk[-1] in ",." and chunk[:-1].isalpha():
             ids = self[chunk[:-1]] + self[chunk[-1]]
-        elif chunk.isascii() and chunk.isalpha() and not chunk.islower():
-            ids = self[chunk.lower()]
+        elif (word := chunk.lower()).isalpha() and "ς" not in word and is_normalized("NFC", word):
+            # The tokenizer neither changes nor splits such a word before it merges its bytes.
+            ids = np.array([token.id for token in self.merge(word.encode().decode("latin-1").translate(BYTE_LETTERS))], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = ids
