@@ -147,7 +147,7 @@ def search_texts(texts: list[list[bytes]], min_length: int) -> Iterator[tuple[li
     codes = np.empty(int(ends[-1]) + 1, np.int64)
     codes[0] = -1
     at = 1
-    for k, words in enumerate(texts):
+    for words in texts:
         codes[at : at + len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         at += len(words) + 1
     # What stands between two texts is unique, so that no run crosses it.
