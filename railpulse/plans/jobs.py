@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from railpulse.config import param, prepare_session, work_dir
 from railpulse.functions.time import raw_lower_bound
-from railpulse.operators import approx, connections, dedup, fleet, journeys, loads, lookup, ml, models, network, profile, punctuality, quality, questions
+from railpulse.operators import approx, connections, dedup, fleet, journeys, knock_on, loads, lookup, ml, models, network, profile, punctuality
+from railpulse.operators import quality, questions, travel_times
 from railpulse.plans import ingest, refresh, repair, views
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.sources import csv_lake, day_table, extract, landed
@@ -316,6 +317,16 @@ def missed_connections_by_location(spark: SparkSession, tables_dir: str) -> Data
     return connections.missed_connections_by_location(dedup.apply_corrections(_movements(spark, tables_dir)))
 
 
+def held_up_departures_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much departure delay arises behind an earlier train, per location, corrections applied."""
+    return knock_on.held_up_departures_by_location(dedup.apply_corrections(_movements(spark, tables_dir)))
+
+
+def journey_times_between_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned, actual and advisable travel time between locations that a train connects, corrections applied."""
+    return travel_times.journey_times_between_locations(train_call_sheet(spark, tables_dir))
+
+
 def peak_trains_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most trains each company had under way at one moment of each London day, and when."""
     return fleet.peak_trains_running(dedup.apply_corrections(_movements(spark, tables_dir)))
@@ -555,6 +566,14 @@ def stream_train_latest_status(spark: SparkSession, tables_dir: str) -> DataFram
     return streams.current_rows(spark, f"{root}/latest")
 
 
+def stream_overdue_trains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains not heard from by the time that their last report announced, as reports stream in."""
+    source = _stream(spark, tables_dir)
+    root = work_dir(spark, "stream_overdue_trains")
+    streams.overdue_trains(source, f"{root}/overdue", f"{root}/checkpoint")
+    return streams.overdue_alarms(spark, f"{root}/overdue")
+
+
 def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct report emitted once from the stream."""
     source = _stream(spark, tables_dir)

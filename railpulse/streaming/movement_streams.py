@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +76,7 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("part")
 
 
-# --- the five streaming jobs ---------------------------------------------------------
+# --- the streaming jobs ---------------------------------------------------------
 
 
 def _write_batch(target: str):
@@ -140,6 +140,62 @@ def train_latest_status(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(latest.writeStream.outputMode("update").foreachBatch(keep_current(table, ["train_id"], started)), checkpoint)
 
 
+RUN = ("train_service_code", "train_id")
+
+
+def overdue_reports(hours: DataFrame, grace_minutes: int = 5) -> DataFrame:
+    """Each run's hours with the reports in them whose announced next report is overdue.
+
+    ``hours`` has one row per run and hour, with the hour's distinct reports. The next report may lie in any later hour, so
+    each hour first learns when the next one with reports begins.
+    """
+    following = F.lead(F.array_min("reports.last_seen")).over(Window.partitionBy(*RUN).orderBy("hour"))
+    reports = hours.withColumn("following", following).select(*RUN, "hour", "following", F.inline("reports"))
+    # From the latest report to the earliest, over those strictly later.
+    later = Window.partitionBy(*RUN, "hour").orderBy(F.desc(F.unix_micros("last_seen"))).rangeBetween(Window.unboundedPreceding, -1)
+    heard = reports.withColumn("heard_at", F.coalesce(F.min("last_seen").over(later), "following"))
+    in_time = F.col("heard_at") <= F.col("due_at") + F.make_dt_interval(mins=F.lit(grace_minutes))
+    overdue = F.col("due_at").isNotNull() & ~F.coalesce(in_time, F.lit(False))
+    alarm = F.struct("last_seen", "loc_stanox", "next_report_stanox", "due_at", "heard_at")
+    return heard.groupBy(*RUN, "hour").agg(F.collect_list(F.when(overdue, alarm)).alias("alarms"))
+
+
+def overdue_trains(stream: DataFrame, folder: str, checkpoint: str) -> None:
+    """Keep the alarms for trains that were not heard from when their last report said they would be.
+
+    Every batch judges the runs it has reports of anew, so an alarm stands as soon as the report that announced the next
+    one is read, and goes or changes when a later file brings a report that was made in time. The state holds
+    the distinct reports of each run and hour, so even a run with very many reports is spread.
+    """
+    _use_rocksdb(stream.sparkSession)
+    minutes = F.when(F.col("next_report_run_time").rlike(r"^[0-9]{1,4}\z"), F.col("next_report_run_time").cast("int"))
+    due = F.when(F.col("next_report_stanox").isNotNull(), F.col("actual_timestamp") + F.make_dt_interval(mins=minutes))
+    report = F.struct(F.col("actual_timestamp").alias("last_seen"), "loc_stanox", "next_report_stanox", due.alias("due_at"))
+    known = stream.where(" AND ".join(f"{c} IS NOT NULL" for c in (*RUN, "actual_timestamp")))
+    hours = known.groupBy(*RUN, F.date_trunc("hour", "actual_timestamp").alias("hour")).agg(F.collect_set(report).alias("reports"))
+
+    keys, started = [*RUN, "hour"], F.concat(F.lit("day "), F.right("train_id", F.lit(2)))
+    keep_reports, keep_alarms = keep_current(f"{folder}/reports", keys, started), keep_current(f"{folder}/alarms", keys, started)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint(eager=True)
+        keep_reports(batch, batch_id)
+        runs = batch.select(started.alias("part"), *RUN).distinct()
+        stored = read_written(batch.sparkSession, f"{folder}/reports", batch.withColumn("part", started).schema)
+        keep_alarms(overdue_reports(stored.join(runs, ["part", *RUN], "left_semi").drop("part")), batch_id)
+
+    _run(hours.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
+
+
+def overdue_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """The alarms that ``overdue_trains`` keeps in ``folder``, one row each."""
+    schema = (
+        "train_service_code string, train_id string, hour timestamp, alarms array<struct<last_seen: timestamp, "
+        "loc_stanox: string, next_report_stanox: string, due_at: timestamp, heard_at: timestamp>>"
+    )
+    return read_written(spark, f"{folder}/alarms", T.StructType.fromDDL(schema)).select(*RUN, F.inline("alarms"))
+
+
 def dedup_reports(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Emit each distinct row once, however far apart its copies arrive; seen rows are kept as state."""
     _use_rocksdb(stream.sparkSession)
@@ -182,6 +238,18 @@ SELECT train_id, timezone('UTC', actual_timestamp) AS last_seen, loc_stanox, eve
 ) WHERE rn = 1
 """
 
+STREAM_OVERDUE_TRAINS_SQL = r"""
+WITH r AS (SELECT DISTINCT train_service_code, train_id, timezone('UTC', actual_timestamp) AS seen, loc_stanox, next_report_stanox,
+    CASE WHEN regexp_full_match(next_report_run_time, '[0-9]{1,4}') THEN CAST(next_report_run_time AS INTEGER) END AS minutes
+  FROM movements WHERE train_service_code IS NOT NULL AND train_id IS NOT NULL AND actual_timestamp IS NOT NULL),
+t AS (SELECT *, lead(seen) OVER (PARTITION BY train_service_code, train_id ORDER BY seen) AS heard_at
+  FROM (SELECT DISTINCT train_service_code, train_id, seen FROM r)),
+d AS (SELECT *, seen + to_minutes(minutes) AS due_at FROM r JOIN t USING (train_service_code, train_id, seen)
+  WHERE next_report_stanox IS NOT NULL AND minutes IS NOT NULL)
+SELECT train_service_code, train_id, seen AS last_seen, loc_stanox, next_report_stanox, due_at, heard_at
+FROM d WHERE heard_at IS NULL OR heard_at > due_at + INTERVAL 5 MINUTE
+"""
+
 STREAM_DEDUP_REPORTS_SQL = f"SELECT DISTINCT {MOVEMENT_SELECT_UTC} FROM movements"
 
 STREAM_QUALITY_COUNTS_SQL = """

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
-from oracle import rows_of_spark
+from oracle import assert_same, rows_of_spark
 
 from railpulse.operators import dedup
+from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
 from railpulse.streaming import movement_streams as streams
 from railpulse.sources.tables import read_movements
 from railpulse.functions.time import utc_day
@@ -157,3 +159,30 @@ def test_older_report_arriving_late_does_not_replace_newer(spark, tmp_path):
     streams.train_latest_status(streams.movement_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     rows = streams.current_rows(spark, str(tmp_path / "out")).collect()
     assert [(r.train_id, r.loc_stanox, r.last_seen) for r in rows] == [("T1", "00002", datetime(2023, 9, 10, 9, 0))]
+
+
+def test_overdue_trains_after_restart(spark, landing):
+    out, _ = _run_twice(spark, landing, streams.overdue_trains, "overdue")
+    assert_same(streams.overdue_alarms(spark, out), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), streams.STREAM_OVERDUE_TRAINS_SQL)
+
+
+def test_late_report_withdraws_an_alarm(spark, scratch_dir):
+    """Reports made up for the test: (train, minute, minutes to the next report)."""
+    start = datetime(2023, 9, 10, 8, 50)
+    at = lambda minute: start + timedelta(minutes=minute)
+
+    def alarms(*rows):
+        named = [
+            dict(train_service_code="S", train_id=t, actual_timestamp=at(m), loc_stanox="1", next_report_stanox="2", next_report_run_time=n)
+            for t, m, n in rows
+        ]
+        landed = spark.createDataFrame([tuple(row.get(c) for c in MOVEMENT_COLUMNS) for row in named], MOVEMENT_SCHEMA)
+        landed.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        streams.overdue_trains(streams.movement_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+        return {(r.train_id, r.last_seen, r.due_at, r.heard_at) for r in streams.overdue_alarms(spark, f"{scratch_dir}/out").collect()}
+
+    other = ("B", at(0), at(3), None)
+    assert alarms(("A", 0, "9"), ("B", 0, "3"), ("C", 0, "12345"), ("C", 1, "x"), ("C", 2, None)) == {("A", at(0), at(9), None), other}
+    assert alarms(("A", 15, None)) == {("A", at(0), at(9), at(15)), other}  # heard from, but too late and in the next hour
+    assert alarms(("A", 14, "1")) == {other}  # arrives last, disproves the alarm
+    assert alarms(("A", 0, "9"), ("B", -1, None)) == {other}
