@@ -37,22 +37,22 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: The least pair is found by rank, then place: both are packed into one number.
 ENCODE_SQL = """
-WITH RECURSIVE token(word, place, id, live) USING KEY (word, place) AS (
-    SELECT word, place, id, true FROM bytes_of_words
-    UNION ALL
-    SELECT word, place,
-           CASE WHEN place = best & 4294967295 THEN (best >> 32)::INT ELSE id END,
-           before IS DISTINCT FROM (best & 4294967295)
-    FROM (
-        SELECT word, place, id, before, min((merged::BIGINT << 32) | place) OVER (PARTITION BY word) AS best
-        FROM (
+WITH RECURSIVE token AS (
+    SELECT word, place, id, false AS done FROM bytes_of_words
+    UNION ALL (
+        WITH pair AS MATERIALIZED (
             SELECT word, place, id, lead(id) OVER w AS after, lag(place) OVER w AS before
-            FROM token WHERE live WINDOW w AS (PARTITION BY word ORDER BY place)
-        ) LEFT JOIN merges ON merges.first = id AND merges.second = after
+            FROM token WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY place)
+        ), least AS (
+            SELECT word, min((merged::BIGINT << 32) | place) AS best
+            FROM pair JOIN merges ON merges.first = id AND merges.second = after GROUP BY word
+        )
+        SELECT word, place, CASE WHEN place = best & 4294967295 THEN (best >> 32)::INT ELSE id END, best IS NULL
+        FROM pair LEFT JOIN least USING (word)
+        WHERE best IS NULL OR before IS DISTINCT FROM (best & 4294967295)
     )
-    WHERE best IS NOT NULL
 )
-SELECT word, place, id FROM token WHERE live ORDER BY word, place
+SELECT word, place, id FROM token WHERE done ORDER BY word, place
 """
 
 DECODE_SQL = """
