@@ -66,6 +66,7 @@ ENCODED_TYPES = "doc_id long, ids binary, decoded binary"
 class BytePairs:
     """The encoder of one rank file, with the words it has met lately."""
 
+    #: So many words are kept, and as many older ones until that number is reached again.
     LIMIT = 500_000
     #: Longest piece, in bytes, that is encoded by the recursive query.
     LONGEST = 200
@@ -76,6 +77,7 @@ class BytePairs:
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
         pairs = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
         self.pairs = {(first, second): merged for first, second, merged in pairs}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -139,9 +141,12 @@ class BytePairs:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """(ids as little-endian unsigned 32-bit integers, decoded bytes) of each text."""
         if len(self.known) > self.LIMIT:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         pieces = [self.split(text) for text in texts]
         new = set().union(*pieces) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        new -= again
         if new:
             self.learn(sorted(new))
         for words in pieces:

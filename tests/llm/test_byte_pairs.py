@@ -50,3 +50,12 @@ def test_very_long_pieces(encoding):
     for text in ("a" * 100_000, "".join(draw.choices("etaoinshr", k=100_000)), "".join(draw.choices("的一是不了人我在有他", k=30_000)), "=" * 5000 + "ab"):
         ((ids, decoded),) = pairs.encode([text])
         assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text) and decoded.decode() == text
+
+
+def test_forgotten_words_are_encoded_again(encoding, monkeypatch):
+    monkeypatch.setattr(byte_pairs.BytePairs, "LIMIT", 20)
+    draw, pairs = random.Random(3), byte_pairs.BytePairs(PATH)
+    for _ in range(12):
+        text = " ".join(f"word{draw.randrange(60)} common" for _ in range(15))
+        ((ids, decoded),) = pairs.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text) and decoded.decode() == text
