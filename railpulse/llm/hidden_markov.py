@@ -135,8 +135,10 @@ def expected_counts(model: Markov, seen: np.ndarray, first: np.ndarray) -> np.nd
     backward = np.ones((k, len(seen)))
     for t in range(len(columns) - 1, -1, -1):
         share = forward[t] * backward
+        # A later window begins with the last token of the one before it, which has counted that token.
+        own = np.where(t or first, columns[t], classes)
         for s in range(k):
-            emitted[s] += np.bincount(columns[t], share[s], classes + 1)
+            emitted[s] += np.bincount(own, share[s], classes + 1)
         if t:
             coming = ahead[t] * backward
             backward = model.moves @ coming
@@ -146,14 +148,18 @@ def expected_counts(model: Markov, seen: np.ndarray, first: np.ndarray) -> np.nd
 
 
 def _windows(row, shape: ModelShape) -> tuple[np.ndarray, np.ndarray]:
-    """The training documents of a block as windows of classes, and which begin a document."""
+    """The training documents of a block as windows of classes, and which begin a document.
+
+    Windows of one document overlap by a token, so that each step from token to token lies in one of them.
+    """
     classes = np.asarray(row.classes)[np.frombuffer(row.codes, np.uint32)]
     lengths = np.asarray(row.lengths)
     starts, train = np.cumsum(lengths) - lengths, ~np.asarray(row.held, bool)
     starts, lengths = starts[train], lengths[train]
-    pieces = -(-lengths // shape.window)
+    stride = shape.window - 1
+    pieces = np.maximum(-(-(lengths - 1) // stride), 1)
     number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    at = (np.repeat(starts, pieces) + number * shape.window)[:, None] + np.arange(shape.window)
+    at = (np.repeat(starts, pieces) + number * stride)[:, None] + np.arange(shape.window)
     inside = at < np.repeat(starts + lengths, pieces)[:, None]
     return np.where(inside, classes[np.minimum(at, len(classes) - 1)], shape.classes), number == 0
 

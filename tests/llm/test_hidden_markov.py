@@ -6,6 +6,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,6 +48,41 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.allclose(hmm.log_likelihood(model, seen, lengths), want)
 
 
+def test_expected_counts_sum_over_all_paths():
+    """Each path of states counts by its share of the probability; the first token of a later window isn't emitted again."""
+    rng = np.random.default_rng(5)
+    part = lambda *size: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.uniform(size=size))
+    model, windows = hmm.Markov(part(2, 3), part(3, 3), part(3, 5)), [([4, 0, 2, 2], True), ([1, 3], False), ([2], True)]
+    start, moves, emits = np.zeros((2, 3)), np.zeros((3, 3)), np.zeros((3, 5))
+    for seen, first in windows:
+        paths = {}
+        for path in itertools.product(range(3), repeat=len(seen)):
+            steps = [model.moves[a, b] for a, b in itertools.pairwise(path)]
+            paths[path] = model.start[int(not first)][path[0]] * math.prod(steps) * math.prod(model.emits[s, w] for s, w in zip(path, seen))
+        for path, p in paths.items():
+            share = p / sum(paths.values())
+            start[int(not first), path[0]] += share
+            for a, b in itertools.pairwise(path):
+                moves[a, b] += share
+            for t, (state, word) in enumerate(zip(path, seen)):
+                emits[state, word] += share if t or first else 0
+    padded = np.array([seen + [5] * (4 - len(seen)) for seen, _ in windows])
+    got = hmm.expected_counts(model, padded, np.array([first for _, first in windows]))
+    assert np.allclose(got, np.concatenate([start.ravel(), moves.ravel(), emits.ravel()]))
+
+
+def test_windows_hold_every_step_once():
+    lengths, held = [1, 4, 5, 12, 7], [False, False, True, False, False]
+    tokens = np.arange(sum(lengths))
+    row = SimpleNamespace(classes=tokens, codes=tokens.astype(np.uint32).tobytes(), lengths=lengths, held=held)
+    seen, first = hmm._windows(row, hmm.ModelShape(window=4, classes=99))
+    steps = [(a, b) for window in seen.tolist() for a, b in itertools.pairwise(window) if b != 99]
+    own = [t for window, begins in zip(seen.tolist(), first) for t in window[not begins :] if t != 99]
+    texts = [t.tolist() for t, skip in zip(np.split(tokens, np.cumsum(lengths)[:-1]), held) if not skip]
+    assert sorted(steps) == [pair for text in texts for pair in itertools.pairwise(text)]
+    assert sorted(own) == sum(texts, [])
+
+
 def test_odd_rows(spark, documents, scratch_dir):
     rows = [(1, None), (1, ""), (None, "a b"), (3, "A\x0bb\xa0c " * 3000), (4, "new")]
     got = hmm.score_documents(documents(rows), F.col("doc_id") == 4, f"{scratch_dir}/a").collect()
