@@ -26,13 +26,14 @@ from railpulse.functions.time import utc_day
 from railpulse.operators import models
 from railpulse.operators.quality import ROW_CHECKS, stream_row_check_counts
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, MOVEMENT_SELECT_UTC
-from railpulse.sources.tables import read_written
+from railpulse.sources.tables import read_in_small_tasks, read_written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def movement_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Movement rows from Parquet files matching ``source`` (a folder or glob), as they arrive."""
+    read_in_small_tasks(spark)
     reader = spark.readStream.schema(MOVEMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
