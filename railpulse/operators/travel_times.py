@@ -20,8 +20,8 @@ def journey_times_between_locations(calls: DataFrame, allow_percent: int = 95) -
     one elsewhere. ``allow_seconds`` is the least actual time that ``allow_percent`` % of the pair's journeys don't exceed.
 
     A train with very many calls is cut into blocks of them, each joined with the later calls in a task of its own.
-    Journeys of equal time between two locations are counted together before they are shuffled, and the
-    times to allow for are read off these counts.
+    Few journeys between two locations take equally long to the microsecond, so they are shuffled once, by pair, without
+    being combined before. Those of equal time are then counted together, and the times to allow for are read off these counts.
     """
     checkpoint_root(calls.sparkSession)
     micros = lambda column: F.unix_micros(column)
@@ -47,7 +47,7 @@ def journey_times_between_locations(calls: DataFrame, allow_percent: int = 95) -
     planned = F.col("planned_arrival") - F.col("planned_departure")
     pair = ["from_stanox", "to_stanox"]
     timed = journeys.select(*pair, planned.alias("planned"), (F.col("actual_arrival") - F.col("actual_departure")).alias("actual"))
-    times = timed.groupBy(*pair, "actual").agg(
+    times = timed.repartition(*pair).groupBy(*pair, "actual").agg(
         F.count(F.lit(1)).alias("n"), F.sum("planned").alias("planned"), F.count_if(F.col("actual") > F.col("planned")).alias("slower")
     )
     of_pair = Window.partitionBy(*pair)

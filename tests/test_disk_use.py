@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from railpulse.operators.travel_times import journey_times_between_locations
 from railpulse.schema import MOVEMENT_SCHEMA
 from railpulse.sources.tables import read_movements
 from railpulse.streaming.movement_streams import movement_stream
@@ -31,3 +34,15 @@ def test_a_task_reads_few_reports(spark, large_file, read):
         assert spark.read.parquet(f"{large_file}/movements.parquet").rdd.getNumPartitions() >= 2
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_journeys_are_shuffled_once(spark):
+    at = lambda minute: datetime(2023, 9, 1, 8, minute)
+    calls = spark.createDataFrame(
+        [("t", 1, "A", None, None, at(0), at(1)), ("t", 2, "B", at(10), at(12), None, None)],
+        "train_id string, call_no long, loc_stanox string, planned_arrival timestamp, actual_arrival timestamp, "
+        "planned_departure timestamp, actual_departure timestamp",
+    )
+    times = journey_times_between_locations(calls)
+    assert times._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(from_stanox") == 1
+    assert [tuple(row) for row in times.collect()] == [("A", "B", 1, 600.0, 660.0, 1, 660.0)]
