@@ -49,6 +49,10 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+#: Tasks that share the writing of one part of a table that ``keep_current`` keeps.
+FILES_PER_PART = 4
+
+
 def keep_current(table: str, keys: list[str], part: Column):
     """A foreachBatch function that keeps ``table`` at one row per key: the latest that the stream has given.
 
@@ -57,19 +61,30 @@ def keep_current(table: str, keys: list[str], part: Column):
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("part", part).checkpoint(eager=True)
-        parts = [row["part"] for row in new.select("part").distinct().collect()]
-        if not parts:
-            return
-        stored = read_written(batch.sparkSession, table, new.schema).where(F.col("part").isin(parts))
+        replace_current(table, keys, batch.withColumn("part", part).checkpoint(eager=True))
+
+    return merge
+
+
+def replace_current(table: str, keys: list[str], new: DataFrame) -> DataFrame:
+    """Let the rows of ``new``, which are fixed and name their part, replace those of equal keys in ``table``.
+
+    Returns all rows that the parts of ``new`` then hold.
+    """
+    parts = [row["part"] for row in new.select("part").distinct().collect()]
+    if not parts:
+        return new
+    current = new
+    stored = read_written(new.sparkSession, table, new.schema).where(F.col("part").isin(parts))
+    if not stored.isEmpty():
         changed = new.select(*[F.col(key).alias(f"new_{key}") for key in keys])
         same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys])
-        current = stored.join(changed, same, "left_anti").unionByName(new)
         # Fixed before the parts it was read from are replaced.
-        current = current.checkpoint(eager=True)
-        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
-
-    return merge
+        current = stored.join(changed, same, "left_anti").unionByName(new).checkpoint(eager=True)
+    # Brought together first, or every task would write a small file for every part.
+    together = current.repartition("part", F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PART)))
+    together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+    return current
 
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -176,14 +191,13 @@ def overdue_trains(stream: DataFrame, folder: str, checkpoint: str) -> None:
     hours = known.groupBy(*RUN, F.date_trunc("hour", "actual_timestamp").alias("hour")).agg(F.collect_set(report).alias("reports"))
 
     keys, started = [*RUN, "hour"], F.concat(F.lit("day "), F.right("train_id", F.lit(2)))
-    keep_reports, keep_alarms = keep_current(f"{folder}/reports", keys, started), keep_current(f"{folder}/alarms", keys, started)
+    keep_alarms = keep_current(f"{folder}/alarms", keys, started)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        keep_reports(batch, batch_id)
-        runs = batch.select(started.alias("part"), *RUN).distinct()
-        stored = read_written(batch.sparkSession, f"{folder}/reports", batch.withColumn("part", started).schema)
-        keep_alarms(overdue_reports(stored.join(runs, ["part", *RUN], "left_semi").drop("part")), batch_id)
+        batch = batch.withColumn("part", started).checkpoint(eager=True)
+        known_hours = replace_current(f"{folder}/reports", keys, batch)
+        runs = batch.select("part", *RUN).distinct()
+        keep_alarms(overdue_reports(known_hours.join(runs, ["part", *RUN], "left_semi").drop("part")), batch_id)
 
     _run(hours.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railpulse.operators.travel_times import journey_times_between_locations
 from railpulse.schema import MOVEMENT_SCHEMA
 from railpulse.sources.tables import read_movements
-from railpulse.streaming.movement_streams import movement_stream
+from railpulse.streaming.movement_streams import current_rows, keep_current, movement_stream
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,12 @@ def test_journeys_are_shuffled_once(spark):
     times = journey_times_between_locations(calls)
     assert times._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(from_stanox") == 1
     assert [tuple(row) for row in times.collect()] == [("A", "B", 1, 600.0, 660.0, 1, 660.0)]
+
+
+def test_a_batch_writes_few_files_per_part(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    merge = keep_current(table, ["id"], F.lit("all"))
+    merge(spark.range(0, 800, 1, 8).withColumn("batch", F.lit(0)), 0)
+    assert len(spark.read.parquet(table).inputFiles()) <= 4
+    merge(spark.range(700, 900, 1, 8).withColumn("batch", F.lit(1)), 1)
+    assert {(r["batch"], r["count"]) for r in current_rows(spark, table).groupBy("batch").count().collect()} == {(0, 700), (1, 200)}
