@@ -15,14 +15,18 @@ from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SELECT_UTC
 
 IDENTITY = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
 
+#: Tasks that at most share the rows of one day after ``dedup_movements``.
+PARTS_PER_DAY = 32
+
 
 def dedup_movements(movements: DataFrame) -> DataFrame:
     """Each distinct row once; rows differing in any column (corrections too) all stay.
 
-    Partial aggregation removes repeats inside each task before the shuffle,
-    so a row sent many times is shuffled at most once per task.
+    Rows are shuffled once, by UTC day and part of the day, so that they can be written by day as they are.
     """
-    return movements.dropDuplicates(MOVEMENT_COLUMNS)
+    part = F.pmod(F.xxhash64(*MOVEMENT_COLUMNS), F.lit(PARTS_PER_DAY))
+    dealt = movements.withColumn("__day", utc_day("actual_timestamp")).withColumn("__part", part).repartition("__day", "__part")
+    return dealt.dropDuplicates([*MOVEMENT_COLUMNS, "__day", "__part"]).drop("__day", "__part")
 
 
 def duplicate_reports_by_day(movements: DataFrame) -> DataFrame:

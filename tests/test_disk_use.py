@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from railpulse.operators.dedup import dedup_movements
 from railpulse.operators.travel_times import journey_times_between_locations
 from railpulse.schema import MOVEMENT_SCHEMA
 from railpulse.sources.tables import read_movements
@@ -55,3 +56,19 @@ def test_a_batch_writes_few_files_per_part(spark, scratch_dir):
     assert len(spark.read.parquet(table).inputFiles()) <= 4
     merge(spark.range(700, 900, 1, 8).withColumn("batch", F.lit(1)), 1)
     assert {(r["batch"], r["count"]) for r in current_rows(spark, table).groupBy("batch").count().collect()} == {(0, 700), (1, 200)}
+
+
+def reports(spark):
+    """A report sent twice, one on the next day, and one without a time."""
+    times = [datetime(2023, 9, 1, 8), datetime(2023, 9, 1, 8), datetime(2023, 9, 2, 8), None]
+    rows = [tuple({"train_id": "t", "actual_timestamp": at}.get(name) for name in MOVEMENT_SCHEMA.names) for at in times]
+    return spark.createDataFrame(rows, MOVEMENT_SCHEMA)
+
+
+@pytest.mark.parametrize("operator", [dedup_movements])
+def test_distinct_reports_are_shuffled_once_by_day(spark, operator):
+    distinct = operator(reports(spark))
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(__day") == plan.count("REPARTITION_BY_COL") == 1
+    assert "SortMergeJoin" not in plan
+    assert sorted(str(row.actual_timestamp) for row in distinct.collect()) == ["2023-09-01 08:00:00", "2023-09-02 08:00:00", "None"]
