@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
+from railpulse.operators.models import broadcast_if_small
 from railpulse.schema import MOVEMENT_COLUMNS, MOVEMENT_SELECT_UTC
 
 IDENTITY = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
@@ -18,6 +19,9 @@ IDENTITY = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
 #: Tasks that at most share the rows of one day after ``dedup_movements``.
 PARTS_PER_DAY = 32
 
+#: Corrected identities sent whole to every task, some 100 bytes each; more of them join by shuffle.
+BROADCAST_MAX_CORRECTIONS = 1_000_000
+
 
 def dedup_movements(movements: DataFrame) -> DataFrame:
     """Each distinct row once; rows differing in any column (corrections too) all stay.
@@ -46,22 +50,25 @@ def apply_corrections(movements: DataFrame, already_distinct: bool = False) -> D
     corrections with the greatest event time (nulls lowest) stay; groups
     without one keep all rows. The latest correction per identity is a
     max over the correction rows alone, combined inside each task; it is then
-    joined back null-safely, so a hot identity is a skewed join key that
-    adaptive execution splits, never a group buffered in one task. Idempotent.
+    joined back null-safely, where the reports lie unless there are very many
+    corrections, and never gathers an identity's group in one task. Repeats are
+    removed last, in the only shuffle of whole rows. Idempotent.
     ``already_distinct`` skips the deduplication for input known to hold no
-    exact repeats, such as a stored deduplicated table.
+    exact repeats, such as a stored deduplicated table, and for results that
+    repeats don't change.
     """
-    distinct = movements if already_distinct else movements.dropDuplicates(MOVEMENT_COLUMNS)
     latest = (
-        distinct.where(F.col("correction_ind"))
+        movements.where(F.col("correction_ind"))
         .groupBy(*IDENTITY)
         .agg(F.max("actual_timestamp").alias("__latest"), F.lit(True).alias("__has_corr"))
     )
-    cond = [distinct[c].eqNullSafe(latest[c]) for c in IDENTITY]
-    joined = distinct.join(latest, cond, "left").select(distinct["*"], "__latest", "__has_corr")
+    latest = broadcast_if_small(latest, BROADCAST_MAX_CORRECTIONS)
+    cond = [movements[c].eqNullSafe(latest[c]) for c in IDENTITY]
+    joined = movements.join(latest, cond, "left").select(movements["*"], "__latest", "__has_corr")
     is_corr = F.coalesce(F.col("correction_ind"), F.lit(False))
     keep = F.col("__has_corr").isNull() | (is_corr & F.col("actual_timestamp").eqNullSafe(F.col("__latest")))
-    return joined.where(keep).select(*MOVEMENT_COLUMNS)
+    current = joined.where(keep).select(*MOVEMENT_COLUMNS)
+    return current if already_distinct else dedup_movements(current)
 
 
 def corrected_days(movements: DataFrame) -> DataFrame:

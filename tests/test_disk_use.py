@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from railpulse.operators.dedup import dedup_movements
+from railpulse.operators.dedup import apply_corrections, dedup_movements
 from railpulse.operators.travel_times import journey_times_between_locations
 from railpulse.schema import MOVEMENT_SCHEMA
 from railpulse.sources.tables import read_movements
@@ -65,7 +65,7 @@ def reports(spark):
     return spark.createDataFrame(rows, MOVEMENT_SCHEMA)
 
 
-@pytest.mark.parametrize("operator", [dedup_movements])
+@pytest.mark.parametrize("operator", [dedup_movements, apply_corrections])
 def test_distinct_reports_are_shuffled_once_by_day(spark, operator):
     distinct = operator(reports(spark))
     plan = distinct._jdf.queryExecution().executedPlan().toString()
