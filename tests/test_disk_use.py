@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.dedup import apply_corrections, dedup_movements
 from railpulse.operators.travel_times import journey_times_between_locations
+from railpulse.plans import jobs
 from railpulse.schema import MOVEMENT_SCHEMA
 from railpulse.sources.tables import read_movements
 from railpulse.streaming.movement_streams import current_rows, keep_current, movement_stream
@@ -72,3 +73,9 @@ def test_distinct_reports_are_shuffled_once_by_day(spark, operator):
     assert plan.count("Exchange hashpartitioning(__day") == plan.count("REPARTITION_BY_COL") == 1
     assert "SortMergeJoin" not in plan
     assert sorted(str(row.actual_timestamp) for row in distinct.collect()) == ["2023-09-01 08:00:00", "2023-09-02 08:00:00", "None"]
+
+
+@pytest.mark.parametrize("job", [jobs.train_call_sheet])
+def test_only_the_columns_used_are_read(spark, sf001, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    assert "platform" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
