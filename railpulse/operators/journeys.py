@@ -81,8 +81,11 @@ def longest_late_streak_per_train(movements: DataFrame) -> DataFrame:
 
 
 def delay_recovered_trains(movements: DataFrame, min_minutes: int = 5) -> DataFrame:
-    """Trains once at least ``min_minutes`` LATE whose last report is ON TIME or EARLY."""
-    reports = distinct_train_rows(movements).where(F.col("actual_timestamp").isNotNull())
+    """Trains once at least ``min_minutes`` LATE whose last report is ON TIME or EARLY.
+
+    Repeated rows change neither, so they are summed up with the others inside each task.
+    """
+    reports = movements.where("train_id IS NOT NULL AND actual_timestamp IS NOT NULL")
     is_late = F.col("variation_status") == LATE
     per_train = reports.groupBy("train_id").agg(
         F.max(F.when(is_late, F.col("timetable_variation"))).alias("max_late_minutes"),
