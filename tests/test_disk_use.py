@@ -75,7 +75,7 @@ def test_distinct_reports_are_shuffled_once_by_day(spark, operator):
     assert sorted(str(row.actual_timestamp) for row in distinct.collect()) == ["2023-09-01 08:00:00", "2023-09-02 08:00:00", "None"]
 
 
-@pytest.mark.parametrize("job", [jobs.train_call_sheet, jobs.delay_recovered_trains])
+@pytest.mark.parametrize("job", [jobs.train_call_sheet, jobs.peak_trains_running, jobs.delay_recovered_trains])
 def test_only_the_columns_used_are_read(spark, sf001, job):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     assert "platform" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
