@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from railpulse.config import prepare_session
 from railpulse.operators.dedup import apply_corrections, dedup_movements
 from railpulse.operators.travel_times import journey_times_between_locations
 from railpulse.plans import jobs
@@ -79,3 +80,13 @@ def test_distinct_reports_are_shuffled_once_by_day(spark, operator):
 def test_only_the_columns_used_are_read(spark, sf001, job):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     assert "platform" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_written_by_folder_without_a_sort(spark):
+    prepare_session(spark)
+    spark.sql("CREATE TABLE by_folder (id LONG, part STRING) USING parquet PARTITIONED BY (part)")
+    try:
+        plan = spark.sql("EXPLAIN INSERT OVERWRITE by_folder SELECT id, CAST(id % 3 AS STRING) FROM range(9)").first()[0]
+        assert "WriteFiles" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE by_folder")
