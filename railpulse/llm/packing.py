@@ -20,7 +20,9 @@ own.
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from unicodedata import is_normalized
@@ -42,11 +44,14 @@ NUMBERED_ROWS = 50_000
 
 #: The tokenizer writes bytes as letters: those that print in Latin-1 as they are, the others from U+0100 on.
 HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(HIDDEN_BYTES)}
+BYTE_LETTERS = "".join(chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256))
+
+#: How the tokenizer splits lower-case ASCII text before it merges bytes.
+ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^a-z0-9\x20\x09-\x0D]+")
 
 
 class ChunkIds(dict):
-    """Token ids of the chunks between spaces, as bytes, remembered for the chunks seen lately.
+    """Token ids of the chunks between spaces or line ends, as bytes, remembered for the chunks seen lately.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
     chunks in a row. It also ignores case and splits letters from a closing comma or full stop.
@@ -58,15 +63,29 @@ class ChunkIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        self.id_bytes = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def of_word(self, word: str) -> bytes:
+        """The ids of a word that the tokenizer neither changes nor splits before it merges its bytes."""
+        letters, _ = codecs.charmap_decode(word.encode(), "strict", BYTE_LETTERS)
+        return b"".join([self.id_bytes[token.id] for token in self.merge(letters)])
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        if len(chunk) > 1 and chunk[-1] in ",." and chunk[:-1].isalpha():
+        word = chunk.lower()
+        if chunk.isascii() and "<|" not in chunk:  # which may begin a special token
+            if word.isalpha() or (words := ASCII_WORDS.findall(word)) == [word]:
+                ids = self.of_word(word)
+            else:
+                ids = b"".join([self[part] for part in words])
+        elif len(chunk) > 1 and chunk[-1] in ",." and word[:-1].isalpha():
             ids = self[chunk[:-1]] + self[chunk[-1]]
-        elif (word := chunk.lower()).isalpha() and "ς" not in word and is_normalized("NFC", word):
-            # The tokenizer neither changes nor splits such a word before it merges its bytes.
-            ids = np.array([token.id for token in self.merge(word.encode().decode("latin-1").translate(BYTE_LETTERS))], "<u4").tobytes()
+        elif word.isalpha() and "ς" not in word and is_normalized("NFC", word):
+            ids = self.of_word(word)
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = ids
@@ -86,7 +105,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         for batch in batches:
             rows = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = b"".join(map(chunk_ids.__getitem__, (text or "").split(" "))) + bytes(4)
+                ids = chunk_ids.of_text(text or "") + bytes(4)
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     rows.append((key, k, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -49,6 +49,25 @@ def test_chunks_give_the_tokenizer_s_ids():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ascii_text_is_split_without_the_tokenizer():
+    tokenizer, chunks = Tokenizer.from_file(PATH), packing.ChunkIds(PATH)
+    chunks.tokenizer = None
+    # Made up for the test, as are the address and the numbers.
+    for text in ("One\nTwo,\r\n\nthree", "It's 'S we'LL 'dare ''ve", "a.b-99@mail.example.com (716) 555-0176", "\x00a\x1cb\x7f\x0b~ ... |>"):
+        assert np.frombuffer(chunks.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_letter_that_lowers_to_two_signs_keeps_its_comma():
+    tokenizer, chunks = Tokenizer.from_file(PATH), packing.ChunkIds(PATH)
+    assert np.frombuffer(chunks.of_text("İ, Gİ."), "<u4").tolist() == tokenizer.encode("İ, Gİ.", add_special_tokens=False).ids
+
+
+def test_special_tokens_are_found_as_written():
+    tokenizer, chunks = Tokenizer.from_file(PATH), packing.ChunkIds(PATH)
+    text = "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>\n<|"
+    assert np.frombuffer(chunks.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_and_small_sequences(documents, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_ROWS", 3)
     rows = [(1, None), (2, ""), (3, "word " * 50), (3, "word"), (None, "word"), (4, "word " * 7)] + [(k, "a b") for k in range(10, 30)]
