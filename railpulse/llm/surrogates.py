op2_surrogates: test the first character before the entity patterns

Symptom: op2_surrogates takes 1181 CPU seconds per GB of documents, nearly all of it in the two stages that search the texts.
Evidence: On a sample of 10,000 texts, searching for all entities takes 5.2 s. The patterns for numbers take most of that, as four of them are tried at every character.
Fix: A place is tried for numbers and names only if its character can begin one. Texts without an @ are not searched for e-mail addresses. The entities found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1314 -> 475 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11066 -> 2264 s, shuffle 7.24 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 127 -> 23 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 553 -> 278 s, shuffle 0.01 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -44,7 +44,11 @@ FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Sra\.|Madame|Mme|Госпожа
 NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]*)*+"
 BEFORE_NAME = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|al|el) ){0,9}"
 PERSON = rf"(?<![\p{{L}}\w])(?:{MALE_TITLES}|{FEMALE_TITLES})(?: {BEFORE_NAME}{NAME}(?![\p{{L}}\w]))++"
-ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, CARD, SOCIAL_SECURITY, PHONE, PERSON))
+#: Few characters can begin a number or a name, so each place is tested for them before the long patterns are tried there.
+FIRST_OF_TITLES = "".join(sorted({title[0] for title in f"{MALE_TITLES}|{FEMALE_TITLES}".split("|")}))
+NUMBER = rf"(?=[\d(+])(?:{'|'.join(f'(?:{p})' for p in (IPV4, CARD, SOCIAL_SECURITY, PHONE))})"
+NUMBER_OR_PERSON = rf"{NUMBER}|(?=[{FIRST_OF_TITLES}])(?:{PERSON})"
+ENTITY = rf"(?:{EMAIL})|{NUMBER_OR_PERSON}"
 
 #: First names by script and gender, and syllables that make up family names.
 NAMES = {
@@ -135,6 +139,12 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def entities_in(text: Column) -> Column:
+    """The entities of a text as they are spelled; a text without an @ isn't searched for e-mail addresses."""
+    every = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(text.contains("@"), every(ENTITY)).otherwise(every(NUMBER_OR_PERSON))
+
+
 def dissect(text: Column) -> Column:
     """The text's ``pieces`` between entities, and the ``parts`` of every entity; only names have several."""
     nobody = F.array().cast("array<string>")
@@ -156,7 +166,7 @@ def dissect(text: Column) -> Column:
         return F.struct(F.split(text, pattern, -1).alias("pieces"), F.transform(mentions, parts).alias("parts"))
 
     found = lambda entities: F.when(F.size(entities) > 0, _bound(names_in(entities), lambda known: cut(entities, known))).otherwise(nothing)
-    return _bound(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), found)
+    return _bound(entities_in(text), found)
 
 
 def _new_name(part: Column, digest: Column, draw: Column) -> Column:

@@ -73,3 +73,15 @@ def test_very_long_texts(documents):
     assert [got[key][1] for key in range(1, 6)] == [1, 1, 0, 2, 2]
     assert "Smith" not in got[1][0] and got[1][0].endswith(" left.") and "part" not in got[2][0]
     assert got[3][0] == rows[2][1] and "lee" not in got[4][0] and "4you" not in got[4][0]
+
+
+def test_quick_search_finds_the_same_as_the_plain_patterns(documents):
+    numbers = ["188.54.39.104", "x1.2.3.4", "4111-1111-1111-1111", "123-45-6789", "+1 (499) 555-6503", "(499) 555-6503", "499.555.6503", "v1.2.3"]
+    titles = f"{surrogates.MALE_TITLES}|{surrogates.FEMALE_TITLES}".replace(".?", "").replace("\\", "").split("|")
+    found = [*numbers, *(f"{title} Smith" for title in titles), "Mr", "XMr Smith", "a.lee@mail.example.org", "@", "1@2", ""]
+    texts = [*found, *(f"{text}, a.lee@mail.example.org" for text in found), " and ".join(found), " ".join(numbers), None]
+    kinds = (surrogates.EMAIL, surrogates.IPV4, surrogates.CARD, surrogates.SOCIAL_SECURITY, surrogates.PHONE, surrogates.PERSON)
+    plain = F.regexp_extract_all("text", F.lit("|".join(f"(?:{kind})" for kind in kinds)), F.lit(0))
+    got = documents(enumerate(texts)).select("text", plain.alias("plain"), surrogates.entities_in(F.col("text")).alias("quick")).collect()
+    assert all(row.quick == row.plain for row in got)
+    assert all(row.plain == [row.text] for row in got if row.text in [f"{title} Smith" for title in titles])
