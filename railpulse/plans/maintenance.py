@@ -25,10 +25,18 @@ def day_files(spark: SparkSession, table: str) -> DataFrame:
     return per_file.groupBy(DAY_COLUMN).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.max("n").alias("largest"))
 
 
+def listed_files(spark: SparkSession, table: str, days: list[date]) -> DataFrame:
+    """(ds, listed) of the given days: their data files, counted from the folders without reading any."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
+    return files.where(F.col(DAY_COLUMN).isin(days)).groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("listed"))
+
+
 def _replace_from(spark: SparkSession, copy: str, table: str, max_rows: int) -> None:
-    """Replace the days that ``copy`` holds; a day's chunks become its files."""
-    rows = read_written(spark, copy, T.StructType([*STORED_SCHEMA.fields, T.StructField("chunk", T.LongType())]))
-    parts = max(1, rows.select(DAY_COLUMN, "chunk").distinct().count())
+    """Replace the days that ``copy`` holds; a day's chunks become its files. Each row tells how many ``chunks`` there are in all."""
+    told = [T.StructField("chunk", T.LongType()), T.StructField("chunks", T.LongType())]
+    rows = read_written(spark, copy, T.StructType([*STORED_SCHEMA.fields, *told]))
+    # Copies that an earlier version left don't tell it.
+    parts = rows.select("chunks").first()["chunks"] or rows.select(DAY_COLUMN, "chunk").distinct().count()
     dealt = rows.repartition(parts, DAY_COLUMN, "chunk").select(*MOVEMENT_COLUMNS, DAY_COLUMN)
     writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows)
     writer.partitionBy(DAY_COLUMN).parquet(table)
@@ -52,16 +60,21 @@ def compact_day_partitions(spark: SparkSession, table: str, max_rows: int = 1_00
     needed = F.ceil(F.col("rows") / max_rows)
     fits = F.when(F.col("rows") <= max_rows, F.col("files") == 1).otherwise((F.col("largest") <= max_rows) & (F.col("files") <= 2 * needed))
     scattered = before.where(~fits).select(DAY_COLUMN, F.when(needed > 1, F.ceil(1.25 * F.col("rows") / max_rows)).otherwise(1).alias("chunks"))
-    days = [row[DAY_COLUMN] for row in scattered.select(DAY_COLUMN).collect()]
+    chunks = {row[DAY_COLUMN]: row["chunks"] for row in scattered.where(F.col(DAY_COLUMN).isNotNull()).collect()}
+    days = list(chunks)
+    found = before.where(F.col(DAY_COLUMN).isNotNull()).withColumnRenamed("files", "files_before")
+    if not days:
+        return found.select(DAY_COLUMN, "rows", "files_before", F.col("files_before").alias("files_after"))
     stored = day_table.read_day_table(spark, table).where(F.col(DAY_COLUMN).isin(days)).join(F.broadcast(scattered), DAY_COLUMN)
     chunk = F.pmod(F.monotonically_increasing_id(), F.col("chunks")).alias("chunk")
-    if days:
-        stored.select(*MOVEMENT_COLUMNS, DAY_COLUMN, chunk).write.mode("overwrite").parquet(copy)
-        _replace_from(spark, copy, table, max_rows)
-        # Nothing is left to recover.
-        stored.select(*MOVEMENT_COLUMNS, DAY_COLUMN, chunk).limit(0).write.mode("overwrite").parquet(copy)
-    after = day_files(spark, table).select(DAY_COLUMN, F.col("files").alias("files_after"))
-    return before.join(after, DAY_COLUMN).select(DAY_COLUMN, "rows", F.col("files").alias("files_before"), "files_after")
+    copied = stored.select(*MOVEMENT_COLUMNS, DAY_COLUMN, chunk, F.lit(sum(chunks.values())).cast("long").alias("chunks"))
+    copied.write.mode("overwrite").parquet(copy)
+    _replace_from(spark, copy, table, max_rows)
+    # Nothing is left to recover.
+    copied.limit(0).write.mode("overwrite").parquet(copy)
+    # Only the merged days have other files than before.
+    after = found.join(listed_files(spark, table, days), DAY_COLUMN, "left")
+    return after.select(DAY_COLUMN, "rows", "files_before", F.coalesce("listed", "files_before").alias("files_after"))
 
 
 SUMMARY_TYPES = "toc_id string, reports long, on_time long, early long, late long, off_route long, other long, day date"
