op2_surrogates: test the first character once for numbers and names

Symptom: op2_surrogates still spends 225 CPU seconds per GB of documents, mostly on searching the texts.
Evidence: Each character was tested twice before the patterns were tried, once for numbers and once for names.
Fix: One test now covers both. The entities found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1314 -> 475 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11066 -> 2264 s, shuffle 7.24 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 127 -> 23 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 553 -> 278 s, shuffle 0.01 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -46,8 +46,7 @@ BEFORE_NAME = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|z
 PERSON = rf"(?<![\p{{L}}\w])(?:{MALE_TITLES}|{FEMALE_TITLES})(?: {BEFORE_NAME}{NAME}(?![\p{{L}}\w]))++"
 #: Few characters can begin a number or a name, so each place is tested for them before the long patterns are tried there.
 FIRST_OF_TITLES = "".join(sorted({title[0] for title in f"{MALE_TITLES}|{FEMALE_TITLES}".split("|")}))
-NUMBER = rf"(?=[\d(+])(?:{'|'.join(f'(?:{p})' for p in (IPV4, CARD, SOCIAL_SECURITY, PHONE))})"
-NUMBER_OR_PERSON = rf"{NUMBER}|(?=[{FIRST_OF_TITLES}])(?:{PERSON})"
+NUMBER_OR_PERSON = rf"(?=[\d(+{FIRST_OF_TITLES}])(?:{'|'.join(f'(?:{p})' for p in (IPV4, CARD, SOCIAL_SECURITY, PHONE, PERSON))})"
 ENTITY = rf"(?:{EMAIL})|{NUMBER_OR_PERSON}"
 
 #: First names by script and gender, and syllables that make up family names.
